@@ -9,10 +9,20 @@ they read, pick the messages, and call the DataFrame-level plans in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from flatloom.plans import legs, messages as msg_plans, offers, seats
+from pyspark.sql import functions as F
+
+from flatloom.functions.columns import capture_day
+from flatloom.operators import nested
+from flatloom.operators.nested import preview_rows
+from flatloom.plans import audits, legs, messages as msg_plans, offers, resends, schema_reports, seats, tables
+from flatloom.plans import captures_reports as cap_reports
+from flatloom.plans import message_reports as msg_reports
+from flatloom.plans import selections as sel_plans
 from flatloom.plans.options import FlattenOptions
-from flatloom.sources.captures import classify_bodies, explode_messages, read_capture_table
+from flatloom.session import ensure_checkpoint_dir, work_path
+from flatloom.sources import ingest
+from flatloom.sources.captures import classify_bodies, explode_messages, messages, read_capture_table
+from flatloom.sources.sinks import land_captures, parquet_sink, read_landed_captures
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -102,3 +112,249 @@ def equipment_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg_plans.dedupe_report(all_messages(spark, tables_dir))
+
+
+# Feed health and capture events.
+
+def classified_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify_bodies(captures(spark, tables_dir))
+
+
+def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap_reports.late_capture_report(classified_captures(spark, tables_dir))
+
+
+def capture_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap_reports.capture_volume_daily(classified_captures(spark, tables_dir))
+
+
+def approx_distinct_transactions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap_reports.approx_distinct_transactions_daily(classified_captures(spark, tables_dir))
+
+
+def body_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap_reports.body_to_text(captures(spark, tables_dir))
+
+
+def quarantine_bad_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes bad bodies with their raw bytes to a quarantine table and lists them."""
+    bad = cap_reports.quarantine_rows(classified_captures(spark, tables_dir))
+    path = work_path(spark, "quarantine")
+    parquet_sink(bad, path, "error", ["capture_day"])
+    return spark.read.parquet(path).select("event_id", "capture_path", "enqueued_at", "reason", "body_bytes")
+
+
+def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parses every capture, stores messages by day, quarantines bad bodies, and lists event statuses."""
+    root = work_path(spark, "ingest")
+    result = ingest.ingest(spark, captures(spark, tables_dir), root)
+    return result.status
+
+
+# Message-level reports.
+
+def offers_by_sales_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.offers_by_sales_city(chosen_messages(spark, tables_dir))
+
+
+def passenger_mix_by_pos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.passenger_mix_by_pos(chosen_messages(spark, tables_dir))
+
+
+def message_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.message_fanout_report(chosen_messages(spark, tables_dir))
+
+
+def seat_map_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.seat_map_consistency_audit(chosen_messages(spark, tables_dir))
+
+
+def passenger_repeat_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.passenger_repeat_audit(chosen_messages(spark, tables_dir))
+
+
+def price_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.price_text_audit(chosen_messages(spark, tables_dir))
+
+
+def offer_price_by_seat_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.offer_price_by_seat_type(chosen_messages(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.approx_price_quantiles(chosen_messages(spark, tables_dir))
+
+
+def tax_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.tax_by_country(chosen_messages(spark, tables_dir))
+
+
+def catalog_table_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.catalog_table_usage(chosen_messages(spark, tables_dir))
+
+
+def approx_top_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.approx_top_catalog_tables(chosen_messages(spark, tables_dir))
+
+
+def kvp_key_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.kvp_key_catalog(chosen_messages(spark, tables_dir))
+
+
+def flight_seat_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.flight_seat_snapshot(chosen_messages(spark, tables_dir))
+
+
+def exit_row_availability_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.exit_row_availability_check(chosen_messages(spark, tables_dir))
+
+
+def missing_seat_maps_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.missing_seat_maps_audit(chosen_messages(spark, tables_dir))
+
+
+def missing_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.missing_pricing_audit(chosen_messages(spark, tables_dir))
+
+
+def seat_types_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.seat_types_present(chosen_messages(spark, tables_dir), seat_codes(spark, tables_dir))
+
+
+def key_uniqueness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.key_uniqueness_audit(request_legs(spark, tables_dir))
+
+
+def approx_distinct_passengers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.approx_distinct_passengers_by_route(request_legs(spark, tables_dir))
+
+
+def sample_messages_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg_reports.sample_messages_by_city(chosen_messages(spark, tables_dir))
+
+
+def preview_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["transactionId", "passengerId", "seg_idx", "seg_seatMaps_idx", "resp_pricing_pricingId",
+            "optionalServices_price"]
+    return preview_rows(flatten_offers(spark, tables_dir).select(*cols), 20, cols)
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts every stage over one checkpointed copy of the chosen messages."""
+    ensure_checkpoint_dir(spark)
+    chosen = chosen_messages(spark, tables_dir).checkpoint(eager=True)
+    return audits.stage_row_counts(chosen, seat_codes(spark, tables_dir))
+
+
+def infer_message_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schema_reports.infer_message_schema(spark, classified_captures(spark, tables_dir))
+
+
+def schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schema_reports.schema_history(spark, classified_captures(spark, tables_dir))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schema_reports.schema_drift_report(classified_captures(spark, tables_dir))
+
+
+def resend_diff_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resends.resend_diff_report(all_messages(spark, tables_dir))
+
+
+def price_change_by_resend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resends.price_change_by_resend(all_messages(spark, tables_dir))
+
+
+def auto_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    chosen = chosen_messages(spark, tables_dir).drop("body_bytes", "msg_pos", "partition_key")
+    return nested.auto_flatten(chosen, ["transactionId"])
+
+
+# Seat purchases.
+
+def selections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "seat_selections")
+
+
+def selection_offer_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sel_plans.selection_offer_match(selections(spark, tables_dir), chosen_messages(spark, tables_dir))
+
+
+def seat_type_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sel_plans.seat_type_conversion(selections(spark, tables_dir), chosen_messages(spark, tables_dir),
+                                          read_table(spark, tables_dir, "seat_types"))
+
+
+def selection_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sel_plans.selection_revenue_daily(selections(spark, tables_dir), all_messages(spark, tables_dir, False))
+
+
+def selection_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sel_plans.selection_quality_audit(selections(spark, tables_dir), all_messages(spark, tables_dir, False))
+
+
+def selections_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sel_plans.selections_by_zone(selections(spark, tables_dir), read_table(spark, tables_dir, "seat_types"))
+
+
+# The stored flat offer table.
+
+def flat_rows_by_day(chosen: DataFrame, codes: list[str]) -> DataFrame:
+    return offers.flatten_offers(chosen, codes, extra=["capture_day"])
+
+
+def write_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the flat table by capture day to a fresh folder and reads it back."""
+    codes = seat_codes(spark, tables_dir)
+    path = work_path(spark, "flat_offers")
+    tables.write_flat_table(spark, flat_rows_by_day(chosen_messages(spark, tables_dir), codes), path, codes)
+    return spark.read.parquet(path)
+
+
+def busiest_capture_day(captured: DataFrame):
+    """The capture day with the most capture rows; ties go to the earliest."""
+    row = (captured.groupBy(capture_day("capture_path").alias("d")).count()
+           .orderBy(F.col("count").desc(), F.col("d").asc()).first())
+    return row["d"] if row else None
+
+
+def reprocess_capture_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the table, rebuilds its busiest day in place and returns that day's rows."""
+    codes = seat_codes(spark, tables_dir)
+    path = work_path(spark, "flat_offers")
+    flat = flat_rows_by_day(chosen_messages(spark, tables_dir), codes)
+    tables.write_flat_table(spark, flat, path, codes)
+    day = busiest_capture_day(captures(spark, tables_dir))
+    tables.reprocess_day(spark, flat, path, day, codes)
+    return spark.read.parquet(path).filter(F.col("capture_day") == F.lit(day))
+
+
+def upsert_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the table from the earlier half of the captures, then merges the later half."""
+    codes = seat_codes(spark, tables_dir)
+    captured = captures(spark, tables_dir)
+    cut = captured.select(F.percentile(F.unix_micros("landed_at"), 0.5).alias("m")).first()["m"]
+    early = captured.filter(F.unix_micros("landed_at") <= F.lit(cut))
+    late = captured.filter(F.unix_micros("landed_at") > F.lit(cut))
+    path = work_path(spark, "flat_offers")
+    first_msgs = msg_plans.choose_messages(messages(early))
+    tables.write_flat_table(spark, flat_rows_by_day(first_msgs, codes), path, codes)
+    arrived = messages(late).filter(F.col("transactionId").isNotNull()).select("transactionId").distinct()
+    both = messages(early).join(arrived, "transactionId", "left_semi").unionByName(messages(late))
+    new_rows = flat_rows_by_day(msg_plans.choose_messages(both), codes)
+    tables.merge_transactions(spark, path, new_rows, arrived, codes)
+    return spark.read.parquet(path)
+
+
+def flatten_offers_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands captures by day, then flattens the second to third capture days reading only those days."""
+    captured = captures(spark, tables_dir)
+    days = [r["d"] for r in captured.select(capture_day("capture_path").alias("d")).where(F.col("d").isNotNull())
+            .distinct().orderBy("d").limit(3).collect()]
+    root = work_path(spark, "landed")
+    land_captures(captured, root)
+    first, last = (days[1], days[2]) if len(days) >= 3 else (days[-1], days[-1])
+    ranged = read_landed_captures(spark, root, first, last)
+    chosen = msg_plans.choose_messages(messages(ranged))
+    return offers.flatten_offers(chosen, seat_codes(spark, tables_dir))

@@ -1,0 +1,87 @@
+"""Keyed operators: checked broadcast, deduplication, list pivots and joins.
+
+These are schema-independent building blocks. The flattening plans mostly avoid
+joins altogether (all rows of a transaction derive from one message); these
+operators serve inputs that really are separate tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Pivot values become column names: refuse an unbounded value set.
+MAX_PIVOT_VALUES = 10_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Marks ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (it stops after ``max_rows + 1`` rows); a larger
+    table is returned unmarked so the planner falls back to a shuffled join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def dedupe_by_key(df: DataFrame, key: list[str], order_by: list[Column | str]) -> DataFrame:
+    """One row per key: the one with the smallest ``order_by`` value.
+
+    A partial aggregate folds each key map-side, so a hot key never lands whole
+    in one task.
+    """
+    value = F.struct(*[F.col(c) for c in df.columns])
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
+    return df.groupBy(*key).agg(F.min_by(value, order).alias("_row")).select("_row.*")
+
+
+def pivot_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
+    """Distinct non-null values of a column, sorted, refusing more than ``limit``."""
+    rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(limit + 1).collect()
+    values = sorted(r[0] for r in rows)
+    if len(values) > limit:
+        raise ValueError(f"{col} has more than {limit} distinct values; they cannot all become columns")
+    return values
+
+
+def _check_names(values: list, prefix: str) -> list[str]:
+    names = [f"{prefix}{str(v).replace('.', '_')}" for v in values]
+    folded = [n.lower() for n in names]
+    if len(set(folded)) != len(folded):
+        raise ValueError("pivot values differ only in case or dots and would collide as column names")
+    return names
+
+
+def kvp_pivot(df: DataFrame, by: list[str], key: str, value: str, keys: list | None = None,
+              prefix: str = "osm_") -> DataFrame:
+    """One list column per key value, holding that key's values in each group.
+
+    Null values are dropped and an absent key gives ``[]``. With ``keys`` given, no
+    discovery job runs; otherwise keys are found once and size-checked. Column
+    names are built by aliasing, never by writing SQL from data.
+    """
+    keys = pivot_values(df, key) if keys is None else list(keys)
+    names = _check_names(keys, prefix)
+    aggs = [
+        F.collect_list(F.when(F.col(key) == F.lit(k), F.col(value))).alias(n) for k, n in zip(keys, names)
+    ]
+    return df.groupBy(*by).agg(*aggs)
+
+
+def seat_type_counts(df: DataFrame, by: list[str], code: str, available: str, codes: list[str]) -> DataFrame:
+    """``<code>_count`` and ``<code>_available`` per group; an absent code gives 0 and 0."""
+    aggs = []
+    for c in codes:
+        is_code = F.col(code) == F.lit(c)
+        aggs.append(F.count_if(is_code).cast("int").alias(f"{c}_count"))
+        aggs.append(F.count_if(is_code & F.col(available)).cast("int").alias(f"{c}_available"))
+    return df.groupBy(*by).agg(*aggs)
+
+
+def join_on_key(left: DataFrame, right: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on identically named key columns, each key kept once."""
+    return left.join(right, key, how)
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    return df.select(col).distinct()

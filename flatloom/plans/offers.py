@@ -67,14 +67,15 @@ def message_offers(pricings: Column, options: FlattenOptions, tax_prices: bool =
 
 
 def _offer_rows(chosen: DataFrame, codes: list[str], options: FlattenOptions,
-                annotated_only: bool, tax_prices: bool) -> DataFrame:
+                annotated_only: bool, tax_prices: bool, extra: list[str] | None = None) -> DataFrame:
+    extra = list(extra or [])
     per_message = with_message_counts(chosen, codes, options.seat_scope)
     offers = message_offers(F.col("pricings"), options, tax_prices)
     if annotated_only and not options.keep_unmatched:
         offers = F.filter(offers, lambda o: F.size(o.catalog_tables) > 0)
     per_message = per_message.withColumn("_offers", offers).drop("responseSegments", "pricings")
     count_carry = ["_leg_counts"] if options.seat_scope == "leg" else ["_counts", "_counted"]
-    rows = attribute_frame(per_message, options, carry=count_carry + ["_offers"], per_ptc=False)
+    rows = attribute_frame(per_message, options, carry=count_carry + ["_offers"] + extra, per_ptc=False)
     if options.seat_scope == "leg":
         rows = select_leg_counts(rows)
     if not options.keep_unmatched:
@@ -84,7 +85,8 @@ def _offer_rows(chosen: DataFrame, codes: list[str], options: FlattenOptions,
     rows = rows.withColumn("ptcs", F.get(F.sort_array("ptc_list"), 0))
     gen = F.explode_outer if options.keep_unmatched else F.explode
     rows = rows.select(
-        *ATTRIBUTE_BASE_COLUMNS, *pivot_columns(options), *row_counts(codes, m), gen("_offers").alias("_o")
+        *ATTRIBUTE_BASE_COLUMNS, *pivot_columns(options), *row_counts(codes, m), *extra,
+        gen("_offers").alias("_o"),
     )
     offer_cols = ["resp_pricing_pricingId"] + SERVICE_COLUMNS
     if annotated_only:
@@ -93,7 +95,7 @@ def _offer_rows(chosen: DataFrame, codes: list[str], options: FlattenOptions,
         offer_cols = ["os_id"] + offer_cols
     return rows.select(
         *ATTRIBUTE_BASE_COLUMNS, *[key_column_name(k) for k in options.keys], *count_columns(codes),
-        *[F.col("_o").getField(c).alias(c) for c in offer_cols],
+        *[F.col("_o").getField(c).alias(c) for c in offer_cols], *extra,
     )
 
 
@@ -118,12 +120,15 @@ def priced_offers(chosen: DataFrame, codes: list[str], options: FlattenOptions |
     return _offer_rows(chosen, codes, options or FlattenOptions(), annotated_only=False, tax_prices=False)
 
 
-def flatten_offers(chosen: DataFrame, codes: list[str], options: FlattenOptions | None = None) -> DataFrame:
+def flatten_offers(chosen: DataFrame, codes: list[str], options: FlattenOptions | None = None,
+                   extra: list[str] | None = None) -> DataFrame:
     """The flat offer table: priced offers with catalog vectors and tax display prices.
 
     A pricing without any kept annotation gives no row (unless ``keep_unmatched``).
+    ``extra`` names message columns (such as ``capture_day``) appended to every row.
     """
-    return _offer_rows(chosen, codes, options or FlattenOptions(), annotated_only=True, tax_prices=True)
+    return _offer_rows(chosen, codes, options or FlattenOptions(), annotated_only=True, tax_prices=True,
+                       extra=extra)
 
 
 def flat_offer_columns(codes: list[str], options: FlattenOptions | None = None) -> list[str]:
