@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def compute_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Adds columns whose expressions are evaluated exactly once per row.
+
+    The optimizer pushes filters below projections by copying the projected
+    expressions into them, so a filter on an expensive array column would
+    evaluate it twice. Expressions evaluated inside a generator are never
+    copied: later filters only see the generator's output.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def rename_dotted(df: DataFrame, sep: str = "-") -> DataFrame:
     """Replaces dots in top-level column names; nested names are untouched."""
     return df.toDF(*[c.replace(".", sep) for c in df.columns])

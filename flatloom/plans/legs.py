@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatloom.functions.columns import first_element, kvp_value, or_empty, segment_ref
+from flatloom.operators.nested import compute_once
 from flatloom.plans.options import FlattenOptions, key_column_name
 from flatloom.sources.message_schema import LEG_FIELDS, SEGMENT_FIELDS
 
@@ -60,14 +61,13 @@ def leg_frame(chosen: DataFrame, carry: list[str] | None = None, per_ptc: bool =
         null or empty, with nulls in their place.
     """
     carry = list(carry or [])
-    base = chosen.select(
+    base = compute_once(chosen.select(
         "transactionId",
         first_element("accountCodeList").alias("accountCodes"),
-        "displayCurrency", "merchandisingPos", "salesCity",
-        unique_passengers(F.col("passengers")).alias("_pax"),
+        "displayCurrency", "merchandisingPos", "salesCity", "passengers",
         "segments",
         *carry,
-    )
+    ), {"_pax": unique_passengers(F.col("passengers"))}).drop("passengers")
     pax = base.select("*", _explode(F.col("_pax"), outer).alias("_p")).drop("_pax")
     pax = pax.withColumns({"passengerId": F.col("_p.id"), "ptc_list": F.col("_p.ptcs")}).drop("_p")
     if per_ptc:
@@ -143,7 +143,7 @@ def attribute_frame(chosen: DataFrame, options: FlattenOptions, carry: list[str]
     legs = leg_frame(chosen, carry=["matches"] + list(carry or []), per_ptc=per_ptc,
                      outer=options.keep_unmatched)
     contribs = scoped_contributions(F.col("matches"), F.col("passengerId"), F.col("seg_idx"), options.match)
-    framed = legs.withColumn("_contribs", contribs).drop("matches")
+    framed = compute_once(legs, {"_contribs": contribs}).drop("matches")
     if not options.keep_unmatched:
         framed = framed.filter(F.size("_contribs") > 0)
     return framed

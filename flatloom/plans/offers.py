@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flatloom.functions.columns import (
     annotation_label, digits_to_long, first_element, is_kept_annotation, or_empty, seat_type_code,
 )
+from flatloom.operators.nested import compute_once
 from flatloom.plans.legs import ATTRIBUTE_BASE_COLUMNS, ROW_KEY, attribute_frame, pivot_columns
 from flatloom.plans.options import FlattenOptions, key_column_name
 from flatloom.plans.seats import count_columns, row_counts, select_leg_counts, with_message_counts
@@ -73,7 +74,7 @@ def _offer_rows(chosen: DataFrame, codes: list[str], options: FlattenOptions,
     offers = message_offers(F.col("pricings"), options, tax_prices)
     if annotated_only and not options.keep_unmatched:
         offers = F.filter(offers, lambda o: F.size(o.catalog_tables) > 0)
-    per_message = per_message.withColumn("_offers", offers).drop("responseSegments", "pricings")
+    per_message = compute_once(per_message, {"_offers": offers}).drop("responseSegments", "pricings")
     count_carry = ["_leg_counts"] if options.seat_scope == "leg" else ["_counts", "_counted"]
     rows = attribute_frame(per_message, options, carry=count_carry + ["_offers"] + extra, per_ptc=False)
     if options.seat_scope == "leg":

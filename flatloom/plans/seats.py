@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flatloom.functions.columns import (
     SEAT_AVAILABLE, STATUS_DESCRIPTIONS, first_element, or_empty, seat_type_code,
 )
+from flatloom.operators.nested import compute_once
 from flatloom.plans.legs import ROW_KEY, leg_frame
 from flatloom.plans.options import FlattenOptions
 
@@ -114,12 +115,10 @@ def with_message_counts(chosen: DataFrame, codes: list[str], seat_scope: str = "
     With ``seat_scope="leg"`` it adds ``_leg_counts`` instead, to be indexed per row.
     """
     if seat_scope == "leg":
-        return chosen.withColumn("_leg_counts", leg_counts(F.col("responseSegments"), codes))
-    counted = chosen.withColumn("_feats", counted_features(F.col("responseSegments"), codes))
-    return counted.withColumns({
-        "_counts": code_counts(F.col("_feats"), codes),
-        "_counted": F.size("_feats"),
-    }).drop("_feats")
+        return compute_once(chosen, {"_leg_counts": leg_counts(F.col("responseSegments"), codes)})
+    counted = compute_once(chosen, {"_feats": counted_features(F.col("responseSegments"), codes)})
+    counted = compute_once(counted, {"_counts": code_counts(F.col("_feats"), codes), "_counted": F.size("_feats")})
+    return counted.drop("_feats")
 
 
 def row_counts(codes: list[str], multiplier: Column) -> list[Column]:
@@ -155,13 +154,14 @@ def seat_availability(chosen: DataFrame, codes: list[str], options: FlattenOptio
 def seat_flag_pivot(chosen: DataFrame, codes: list[str]) -> DataFrame:
     """Per row key, one list of 0/1 flags per seat type: one entry per counted feature,
     repeated once per passenger type as the counts are."""
-    counted = chosen.select(
+    counted = compute_once(chosen.select(
         "transactionId", "accountCodeList", "displayCurrency", "merchandisingPos", "salesCity",
-        "passengers", "segments", counted_features(F.col("responseSegments"), codes).alias("_feats"),
-    )
+        "passengers", "segments", "responseSegments",
+    ), {"_feats": counted_features(F.col("responseSegments"), codes)}).drop("responseSegments")
     flags = {f"_f_{c}": F.transform(F.filter(F.col("_feats"), lambda x: x.code == F.lit(c)),
                                     lambda x: x.available.cast("int")) for c in codes}
-    per_message = counted.withColumns(flags).withColumn("_counted", F.size("_feats")).drop("_feats")
-    rows = leg_frame(per_message, carry=list(flags) + ["_counted"], per_ptc=False).filter(F.col("_counted") > 0)
+    flags["_counted"] = F.size("_feats")
+    per_message = compute_once(counted, flags).drop("_feats")
+    rows = leg_frame(per_message, carry=list(flags), per_ptc=False).filter(F.col("_counted") > 0)
     m = F.size("ptc_list")
     return rows.select(*ROW_KEY, *[F.flatten(F.array_repeat(F.col(f"_f_{c}"), m)).alias(f"{c}_flags") for c in codes])

@@ -31,7 +31,20 @@ STATUS_CORRUPT = "corrupt"
 
 def read_capture_table(spark: SparkSession, path: str) -> DataFrame:
     """Reads a capture table stored as Parquet (one row per captured event)."""
-    return spark.read.parquet(path)
+    return spread_small_scan(spark, spark.read.parquet(path))
+
+
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spreads a scan with fewer splits than the cluster has cores over all cores.
+
+    Parsing bodies dominates every job, and a small input stored in one or two
+    row groups would otherwise be parsed by one or two tasks. A large input has
+    far more splits than cores and is returned as it is, with no shuffle.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def avro_capture_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
