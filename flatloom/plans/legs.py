@@ -60,14 +60,17 @@ def leg_frame(chosen: DataFrame, carry: list[str] | None = None, per_ptc: bool =
     outer: keep messages and rows whose passengers, types, segments or legs are
         null or empty, with nulls in their place.
     """
-    carry = list(carry or [])
+    keep_passengers = "passengers" in (carry or [])
+    carry = [c for c in (carry or []) if c not in ("passengers", "segments")]
     base = compute_once(chosen.select(
         "transactionId",
         first_element("accountCodeList").alias("accountCodes"),
         "displayCurrency", "merchandisingPos", "salesCity", "passengers",
         "segments",
         *carry,
-    ), {"_pax": unique_passengers(F.col("passengers"))}).drop("passengers")
+    ), {"_pax": unique_passengers(F.col("passengers"))})
+    if not keep_passengers:
+        base = base.drop("passengers")
     pax = base.select("*", _explode(F.col("_pax"), outer).alias("_p")).drop("_pax")
     pax = pax.withColumns({"passengerId": F.col("_p.id"), "ptc_list": F.col("_p.ptcs")}).drop("_p")
     if per_ptc:
