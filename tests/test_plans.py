@@ -40,8 +40,8 @@ def test_seat_feature_expressions_are_evaluated_once(spark):
 
 def test_scan_reads_only_needed_columns(spark):
     df = jobs.flatten_offers(spark, tables_dir("sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    formatted = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    read_schema = formatted.split("ReadSchema: ")[1].split("\n")[0]
     assert "properties" not in read_schema and "body" in read_schema
 
 
