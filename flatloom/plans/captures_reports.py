@@ -118,3 +118,67 @@ def ingest_status(classified: DataFrame) -> DataFrame:
 def body_to_text(captures: DataFrame) -> DataFrame:
     """Each body decoded from UTF-8, with invalid sequences replaced, and its byte length."""
     return body_decode(captures).select("event_id", "body_text", "body_bytes")
+
+
+# DuckDB statement of the rules above, over the capture table registered as a view named ``captures``.
+# Messages: ok bodies are valid UTF-8 JSON holding an object or an array of only objects.
+CAPTURE_MESSAGES_SQL = r"""
+WITH bodies AS (
+  SELECT event_id, try(decode(body)) AS txt FROM captures WHERE body IS NOT NULL AND octet_length(body) > 0
+), parsed AS (
+  SELECT event_id, txt::JSON AS j FROM bodies WHERE txt IS NOT NULL AND json_valid(txt)
+), ok AS (
+  SELECT event_id, j FROM parsed
+  WHERE json_type(j) = 'OBJECT'
+     OR (json_type(j) = 'ARRAY'
+         AND coalesce(list_bool_and(list_transform(json_extract(j, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true))
+)
+SELECT DISTINCT event_id,
+       CASE WHEN json_type(j) = 'OBJECT' THEN [j] ELSE json_extract(j, '$[*]') END AS msgs
+FROM ok
+"""
+
+LATE_CAPTURE_REPORT_SQL = r"""
+WITH e AS (SELECT DISTINCT event_id, enqueued_at, landed_at, capture_path FROM captures),
+d AS (
+  SELECT *, CAST(timezone('UTC', enqueued_at) AS DATE) AS day,
+         epoch_us(landed_at) - epoch_us(enqueued_at) AS late_us,
+         CAST(strptime(regexp_extract(capture_path, '([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE) AS cday
+  FROM e
+)
+SELECT day AS enqueued_day, count(*) AS events,
+       count(*) FILTER (WHERE late_us >= 3600000000) AS late_1h,
+       count(*) FILTER (WHERE late_us >= 86400000000) AS late_1d,
+       count(*) FILTER (WHERE cday > day) AS landed_later_day,
+       max(CAST(floor(late_us / 1000000) AS BIGINT)) AS max_lateness_seconds
+FROM d GROUP BY day
+"""
+
+QUARANTINE_BAD_BODIES_SQL = r"""
+WITH e AS (SELECT DISTINCT event_id, capture_path, enqueued_at, body FROM captures),
+ok AS (""" + CAPTURE_MESSAGES_SQL + r""")
+SELECT e.event_id, e.capture_path, e.enqueued_at,
+       CASE WHEN e.body IS NULL OR octet_length(e.body) = 0 THEN 'missing' ELSE 'corrupt' END AS reason,
+       CAST(octet_length(e.body) AS INTEGER) AS body_bytes
+FROM e WHERE e.event_id NOT IN (SELECT event_id FROM ok)
+"""
+
+CAPTURE_VOLUME_DAILY_SQL = r"""
+WITH ok AS (""" + CAPTURE_MESSAGES_SQL + r"""),
+rows_ AS (
+  SELECT c.event_id, c.hub_partition, c.enqueued_at, c.landed_at,
+         CAST(strptime(regexp_extract(c.capture_path, '([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE) AS capture_day,
+         ok.event_id IS NULL AS bad
+  FROM captures c LEFT JOIN ok ON ok.event_id = c.event_id
+), txns AS (
+  SELECT DISTINCT r.capture_day, r.hub_partition, json_extract_string(m.msg, '$."request.transactionId"') AS t
+  FROM (SELECT DISTINCT capture_day, hub_partition, event_id FROM rows_) r
+  JOIN (SELECT event_id, unnest(msgs) AS msg FROM ok) m ON m.event_id = r.event_id
+)
+SELECT r.capture_day, r.hub_partition, count(*) AS rows, count(DISTINCT r.event_id) AS events,
+       count(DISTINCT r.event_id) FILTER (WHERE r.bad) AS bad,
+       (SELECT count(DISTINCT t) FROM txns x
+         WHERE x.capture_day = r.capture_day AND x.hub_partition = r.hub_partition AND t IS NOT NULL) AS transactions,
+       count(DISTINCT r.event_id) FILTER (WHERE epoch_us(r.landed_at) - epoch_us(r.enqueued_at) >= 3600000000) AS late
+FROM rows_ r GROUP BY r.capture_day, r.hub_partition
+"""
