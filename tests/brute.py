@@ -262,3 +262,312 @@ def ingest_status(rows):
         tid = msgs[0].get("request.transactionId") if msgs else None
         out[r["event_id"]] = (status, len(msgs), tid)
     return out
+
+
+# Reports over chosen messages.
+
+PRICE_RE = re.compile(r"^[0-9]+(\.[0-9]{0,2})?$")
+
+
+def valid_price(t):
+    return isinstance(t, str) and PRICE_RE.match(t) is not None
+
+
+def dec(t):
+    from decimal import Decimal
+    return Decimal(t) if valid_price(t) else None
+
+
+def services_of(m):
+    for oi, p in enumerate(lst(m.get("response.pricings"))):
+        p = p if isinstance(p, dict) else {}
+        for si, s in enumerate(lst(p.get("optionalServices"))):
+            yield oi, p, si, (s if isinstance(s, dict) else {})
+
+
+def seats_of(m, seg=None):
+    for si, s in enumerate(lst(m.get("response.segments"))):
+        if seg is not None and si != seg:
+            continue
+        for sm in lst((s or {}).get("seatMaps")):
+            for row in lst((sm or {}).get("seatRows")):
+                for seat in lst((row or {}).get("seats")):
+                    yield row or {}, seat or {}
+
+
+def features_of(seat):
+    return [(f or {}).get("description") for f in lst(seat.get("features"))]
+
+
+def annotation_pairs(rows):
+    out = []
+    for t, (r, m) in chosen(rows).items():
+        for oi, p, si, s in services_of(m):
+            for ai, a in enumerate(lst(s.get("annotations"))):
+                name = (a or {}).get("name")
+                if not isinstance(name, str) or not (name.startswith(ROW_PREFIX) or name in EXTRA_NAMES):
+                    continue
+                values = a.get("values")
+                from_row = name[14:17] == "row"
+                rn = None
+                if from_row and isinstance(values, list) and len(values) == 1 and isinstance(values[0], str) \
+                        and re.fullmatch(r"[0-9]+", values[0]) and int(values[0]) < 2 ** 63:
+                    rn = int(values[0])
+                out.append((t, oi, si, ai, annotation_label(name), tuple(values) if values is not None else None, rn))
+    return out
+
+
+def equipment(rows):
+    out = []
+    for t, (r, m) in chosen(rows).items():
+        services = [s for _, _, _, s in services_of(m)]
+        for si, seg in enumerate(lst(m.get("request.criteria.segments"))):
+            for li, leg in enumerate(lst((seg or {}).get("seatMaps"))):
+                src, entry = None, None
+                for s in services:
+                    hits = [e for e in lst(s.get("segments")) if isinstance(e, dict)
+                            and e.get("segmentRef") == str(si) and e.get("legRef") == str(li)]
+                    if hits:
+                        src, entry = s, hits[0]
+                        break
+                if src is None:
+                    continue
+                sl = [x for x in lst(src.get("slices")) if isinstance(x, dict) and x.get("sliceRef") == str(si)]
+                sl = sl[0] if sl else {}
+                def num(v):
+                    return int(v) if v is not None else None
+                out.append((t, si, li, num(entry.get("distance")), num(entry.get("duration")), entry.get("aircraft"),
+                            entry.get("aircraftFamily"), num(sl.get("distance")), num(sl.get("duration"))))
+    return out
+
+
+def missing_seat_maps(rows):
+    out = []
+    for t, (r, m) in chosen(rows).items():
+        for p in unique_passengers(m):
+            for ptc in lst(p.get("ptcs")):
+                for si, seg in enumerate(lst(m.get("request.criteria.segments"))):
+                    seg = seg or {}
+                    if seg.get("seatMaps") is None:
+                        out.append((t, p["id"], ptc, si, seg.get("flight"), seg.get("originAirport"),
+                                    seg.get("destinationAirport")))
+    return out
+
+
+def missing_pricing(rows):
+    out = set()
+    for t, (r, m) in chosen(rows).items():
+        n = sum(1 for _, seat in seats_of(m) if not lst(seat.get("pricingReferences"))
+                for d in features_of(seat) if d in STATUS)
+        if n == 0:
+            continue
+        for row in leg_rows(t, m):
+            out.add((t, row["passengerId"], row["seg_idx"], row["seg_seatMaps_idx"], n))
+    return sorted(out)
+
+
+def first_pricing_id(seat):
+    refs = lst(seat.get("pricingReferences"))
+    return refs[0].get("pricingId") if refs and isinstance(refs[0], dict) else None
+
+
+def seat_types_present(rows, known):
+    per = {}
+    for t, (r, m) in chosen(rows).items():
+        for _, seat in seats_of(m):
+            pid = first_pricing_id(seat)
+            if pid is None or not any(d in STATUS for d in features_of(seat)):
+                continue
+            code = pid[3:6]
+            if code == "":
+                continue
+            d = per.setdefault(code, [0, set()])
+            d[0] += 1
+            d[1].add(t)
+    return sorted((c, n, len(ts), c in known) for c, (n, ts) in per.items())
+
+
+def offers_by_city(rows):
+    per = {}
+    ch = chosen(rows)
+    for t, (r, m) in ch.items():
+        d = per.setdefault(m.get("request.criteria.salesCity"), [0, 0, 0, 0, 0])
+        segs = lst(m.get("request.criteria.segments"))
+        d[0] += 1
+        d[1] += len(lst(m.get("request.criteria.passengers")))
+        d[2] += len(segs)
+        d[3] += sum(len(lst((s or {}).get("seatMaps"))) for s in segs)
+        d[4] += len(lst(m.get("response.pricings")))
+    total = len(ch)
+    return sorted(((c, *v, v[0] / total) for c, v in per.items()), key=str)
+
+
+def fanout(rows):
+    out = []
+    for t, (r, m) in chosen(rows).items():
+        out.append((t, len(r["body"]), len(lst(m.get("request.criteria.passengers"))),
+                    len(lst(m.get("request.criteria.segments"))), len(lst(m.get("response.pricings"))),
+                    len(leg_rows(t, m)), sum(1 for _ in seats_of(m)),
+                    sum(len(lst(s.get("annotations"))) for _, _, _, s in services_of(m))))
+    return sorted(out)
+
+
+def consistency(rows):
+    out = []
+    for t, (r, m) in chosen(rows).items():
+        req, resp = lst(m.get("request.criteria.segments")), lst(m.get("response.segments"))
+        legs_req = [len(lst((s or {}).get("seatMaps"))) for s in req]
+        legs_resp = [len(lst((s or {}).get("seatMaps"))) for s in resp]
+        if len(req) != len(resp) or any(a != b for a, b in zip(legs_req, legs_resp)):
+            out.append((t, len(req), len(resp), sum(legs_req), sum(legs_resp)))
+    return sorted(out)
+
+
+def price_text(rows):
+    per = {}
+    for t, (r, m) in chosen(rows).items():
+        cur = m.get("request.criteria.displayCurrency")
+        for _, _, _, s in services_of(m):
+            for f in ("price", "displayPrice", "displayTotal", "salePrice"):
+                v = s.get(f)
+                d = per.setdefault((f, cur), [0, 0, 0, 0])
+                if v is None:
+                    d[3] += 1
+                else:
+                    d[0] += 1
+                    if v == "":
+                        d[1] += 1
+                    elif not valid_price(v):
+                        d[2] += 1
+    return sorted(((f, c, *v) for (f, c), v in per.items()), key=str)
+
+
+def offer_prices(rows):
+    per = {}
+    for t, (r, m) in chosen(rows).items():
+        cur = m.get("request.criteria.displayCurrency")
+        cur = cur.strip().upper() if isinstance(cur, str) else None
+        for p in lst(m.get("response.pricings")):
+            p = p or {}
+            pid, services = p.get("pricingId"), lst(p.get("optionalServices"))
+            if not isinstance(pid, str) or len(pid) < 6 or not services:
+                continue
+            price = dec((services[0] or {}).get("price"))
+            per.setdefault((pid[3:6], cur), []).append(price)
+    out = []
+    for (code, cur), prices in per.items():
+        valid = [x for x in prices if x is not None]
+        out.append((code, cur, len(prices), len(valid), min(valid) if valid else None, max(valid) if valid else None,
+                    round(float(sum(valid) / len(valid)), 4) if valid else None))
+    return sorted(out, key=str)
+
+
+def taxes(rows):
+    from decimal import Decimal
+    per = {}
+    for t, (r, m) in chosen(rows).items():
+        for p in lst(m.get("response.pricings")):
+            services = lst((p or {}).get("optionalServices"))
+            first = services[0] if services and isinstance(services[0], dict) else {}
+            for tax in lst(first.get("taxes")):
+                tax = tax or {}
+                d = per.setdefault((tax.get("country"), tax.get("code")), [0, None, 0])
+                d[0] += 1
+                v = dec(tax.get("displayPrice"))
+                if v is None:
+                    d[2] += 1
+                else:
+                    d[1] = (d[1] or Decimal(0)) + v
+    return sorted(((c, k, *v) for (c, k), v in per.items()), key=str)
+
+
+def catalog_usage(rows):
+    per = {}
+    for t, (r, m) in chosen(rows).items():
+        for oi, p, si, s in services_of(m):
+            pid = p.get("pricingId")
+            if not isinstance(pid, str) or len(pid) < 6:
+                continue
+            for a in lst(s.get("annotations")):
+                name = (a or {}).get("name")
+                if not isinstance(name, str) or not name.startswith(ROW_PREFIX):
+                    continue
+                d = per.setdefault((name[18:21], pid[3:6]), [set(), set(), set(), 0])
+                d[0].add((t, oi, si))
+                d[1].add(t)
+                values = a.get("values")
+                if isinstance(values, list) and len(values) == 1 and isinstance(values[0], str) \
+                        and re.fullmatch(r"[0-9]+", values[0]):
+                    d[2].add(int(values[0]))
+                else:
+                    d[3] += 1
+    return sorted((lab, c, len(v[0]), len(v[1]), len(v[2]), v[3]) for (lab, c), v in per.items())
+
+
+def kvp_catalog(rows):
+    per, null_entries = {}, 0
+    for t, (r, m) in chosen(rows).items():
+        for e in lst(m.get("request.criteria.optionalServiceMatches")):
+            e = e or {}
+            if e.get("key") is None:
+                null_entries += 1
+                continue
+            d = per.setdefault(e["key"], [set(), 0, 0, 0, 0, set()])
+            num, s = e.get("value.numberValue"), e.get("value.stringValue")
+            d[0].add(t)
+            d[1] += 1
+            d[2] += len(lst(e.get("references")))
+            d[3] += num is not None
+            d[4] += num is None and s is not None
+            if num is not None or s is not None:
+                d[5].add(str(num) if num is not None else s)
+    return sorted((k, len(v[0]), v[1], v[2], v[3], v[4], len(v[5]), null_entries) for k, v in per.items())
+
+
+def flight_snapshot(rows):
+    per = {}
+    for t, (r, m) in chosen(rows).items():
+        seen = set()
+        resp = lst(m.get("response.segments"))
+        for i, seg in enumerate(lst(m.get("request.criteria.segments"))):
+            seg = seg or {}
+            dep = seg.get("departureTime")
+            key = (seg.get("flight"), dep[:10] if isinstance(dep, str) else None, seg.get("originAirport"),
+                   seg.get("destinationAirport"))
+            if None in key or key in seen:
+                continue
+            seen.add(key)
+            status = avail = 0
+            if i < len(resp):
+                for _, seat in seats_of(m, seg=i):
+                    feats = features_of(seat)
+                    status += any(d in STATUS for d in feats)
+                    avail += "SEAT_AVAILABLE" in feats
+            d = per.setdefault(key, [0, None])
+            d[0] += 1
+            rank = (r["enqueued_at"], t)
+            if d[1] is None or rank > d[1][0]:
+                d[1] = (rank, status, avail, r["enqueued_at"])
+    return sorted((*k, v[0], v[1][1], v[1][2], v[1][3]) for k, v in per.items())
+
+
+def exit_rows(rows):
+    out = []
+    for t, (r, m) in chosen(rows).items():
+        resp = lst(m.get("response.segments"))
+        for si, seg in enumerate(lst(m.get("request.criteria.segments"))):
+            for li, leg in enumerate(lst((seg or {}).get("seatMaps"))):
+                maps = lst((resp[si] or {}).get("seatMaps")) if si < len(resp) else []
+                own = maps[li] if li < len(maps) else None
+                counted = None
+                if own is not None:
+                    counted = 0
+                    for row in lst(own.get("seatRows")):
+                        row = row or {}
+                        if "EXIT_ROW" in [(f or {}).get("description") for f in lst(row.get("features"))]:
+                            counted += sum(1 for seat in lst(row.get("seats")) if "SEAT_AVAILABLE" in features_of(seat or {}))
+                reported = (leg or {}).get("exitAvailableSeatCount")
+                reported = int(reported) if reported is not None else None
+                agrees = None if reported is None or counted is None else reported == counted
+                out.append((t, si, li, reported, counted, agrees))
+    return sorted(out, key=str)
