@@ -22,6 +22,7 @@ from flatloom.plans.options import FlattenOptions
 from flatloom.session import ensure_checkpoint_dir, work_path
 from flatloom.sources import ingest
 from flatloom.sources.captures import classify_bodies, explode_messages, messages, read_capture_table
+from flatloom.sources.message_schema import BODY_SCHEMA, KEY_SCHEMA
 from flatloom.sources.sinks import land_captures, parquet_sink, read_landed_captures
 
 
@@ -37,14 +38,15 @@ def captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_capture_table(spark, table_path(tables_dir, "captures"))
 
 
-def all_messages(spark: SparkSession, tables_dir: str, keep_body: bool = True) -> DataFrame:
-    """Every message of every ok body, copies included."""
-    return explode_messages(classify_bodies(captures(spark, tables_dir)), keep_body=keep_body)
+def all_messages(spark: SparkSession, tables_dir: str, keep_body: bool = True, full: bool = True) -> DataFrame:
+    """Every message of every ok body, copies included; ``full=False`` keeps only transaction ids."""
+    schema = BODY_SCHEMA if full else KEY_SCHEMA
+    return explode_messages(classify_bodies(captures(spark, tables_dir), schema=schema), keep_body=keep_body)
 
 
 def chosen_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One message per transaction id, from the bytewise smallest body."""
-    return msg_plans.choose_messages(all_messages(spark, tables_dir))
+    return msg_plans.choose_captured_messages(captures(spark, tables_dir))
 
 
 def seat_codes(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -111,13 +113,14 @@ def equipment_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_plans.dedupe_report(all_messages(spark, tables_dir))
+    return msg_plans.dedupe_report(all_messages(spark, tables_dir, full=False))
 
 
 # Feed health and capture events.
 
 def classified_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classify_bodies(captures(spark, tables_dir))
+    """Captures with each body's status; messages carry only their transaction id."""
+    return classify_bodies(captures(spark, tables_dir), schema=KEY_SCHEMA)
 
 
 def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,11 +290,11 @@ def seat_type_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def selection_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sel_plans.selection_revenue_daily(selections(spark, tables_dir), all_messages(spark, tables_dir, False))
+    return sel_plans.selection_revenue_daily(selections(spark, tables_dir), all_messages(spark, tables_dir, keep_body=False, full=False))
 
 
 def selection_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sel_plans.selection_quality_audit(selections(spark, tables_dir), all_messages(spark, tables_dir, False))
+    return sel_plans.selection_quality_audit(selections(spark, tables_dir), all_messages(spark, tables_dir, keep_body=False, full=False))
 
 
 def selections_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +341,7 @@ def upsert_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     early = captured.filter(F.unix_micros("landed_at") <= F.lit(cut))
     late = captured.filter(F.unix_micros("landed_at") > F.lit(cut))
     path = work_path(spark, "flat_offers")
-    first_msgs = msg_plans.choose_messages(messages(early))
+    first_msgs = msg_plans.choose_captured_messages(early)
     tables.write_flat_table(spark, flat_rows_by_day(first_msgs, codes), path, codes)
     arrived = messages(late).filter(F.col("transactionId").isNotNull()).select("transactionId").distinct()
     both = messages(early).join(arrived, "transactionId", "left_semi").unionByName(messages(late))
@@ -356,5 +359,5 @@ def flatten_offers_date_range(spark: SparkSession, tables_dir: str) -> DataFrame
     land_captures(captured, root)
     first, last = (days[1], days[2]) if len(days) >= 3 else (days[-1], days[-1])
     ranged = read_landed_captures(spark, root, first, last)
-    chosen = msg_plans.choose_messages(messages(ranged))
+    chosen = msg_plans.choose_captured_messages(ranged)
     return offers.flatten_offers(chosen, seat_codes(spark, tables_dir))

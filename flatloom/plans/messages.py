@@ -18,6 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatloom.operators.nested import compute_once
+from flatloom.sources.captures import (
+    EVENT_COLUMNS, STATUS_OK, body_text, classify_bodies, message_columns,
+)
+from flatloom.sources.message_schema import BODY_SCHEMA, KEY_SCHEMA
+
 
 def choose_messages(msgs: DataFrame) -> DataFrame:
     """One row per non-null ``transactionId``: the message of the bytewise smallest body.
@@ -34,6 +40,27 @@ def choose_messages(msgs: DataFrame) -> DataFrame:
     )
 
 
+def choose_captured_messages(captures: DataFrame) -> DataFrame:
+    """One message per non-null transaction id, chosen from raw captures.
+
+    A first pass reads only each message's transaction id (which also decides
+    the body's status), the exchange carries just the raw body and event columns
+    to one task per transaction, and only the chosen body is parsed in full. The
+    result has the same columns as ``choose_messages(messages(captures))``.
+    """
+    keys = classify_bodies(captures, schema=KEY_SCHEMA).filter(F.col("status") == STATUS_OK)
+    event_cols = [c for c in EVENT_COLUMNS + ["capture_day", "body_bytes"] if c in keys.columns]
+    per_message = keys.select(*event_cols, "body", F.posexplode("_msgs").alias("msg_pos", "_k")).select(
+        *event_cols, "body", "msg_pos", F.col("_k").getField("request.transactionId").alias("_t"),
+    ).filter(F.col("_t").isNotNull())
+    smallest = F.min(F.struct("body", "event_id", "msg_pos", *[c for c in event_cols if c != "event_id"]))
+    chosen = per_message.groupBy("_t").agg(smallest.alias("_c")).select("_t", "_c.*")
+    parsed = compute_once(chosen, {"_m": F.get(F.from_json(body_text("body"), BODY_SCHEMA), F.col("msg_pos"))})
+    columns = message_columns(F.col("_m"))
+    columns[0] = F.col("_t").alias("transactionId")
+    return parsed.select(*event_cols, "msg_pos", *columns)
+
+
 def first_arrivals(msgs: DataFrame) -> DataFrame:
     """One row per non-null ``transactionId``: the message that arrived first.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatloom.functions.columns import capture_day
 from flatloom.sources.message_schema import BODY_SCHEMA, TOP_LEVEL_KEYS
@@ -82,17 +83,19 @@ def body_decode(df: DataFrame, body: str = "body") -> DataFrame:
     })
 
 
-def classify_bodies(captures: DataFrame, body: str = "body") -> DataFrame:
+def classify_bodies(captures: DataFrame, body: str = "body", schema: T.DataType = BODY_SCHEMA) -> DataFrame:
     """Adds the parsed messages of each body and the body's status.
 
     ``status`` is ``missing`` for a null or zero-byte body; ``ok`` for valid UTF-8
     holding one JSON object or an array of only objects; ``corrupt`` otherwise.
     Unknown keys never make a body corrupt, and a declared key holding the wrong
-    JSON kind reads as null. ``_msgs`` holds the parsed messages of ok bodies.
+    JSON kind reads as null. ``_msgs`` holds the parsed messages of ok bodies,
+    read with ``schema`` (the full message, or only what a job needs; any schema
+    that is an array of structs gives the same status).
     """
     text = body_text(body)
     parsed = captures.select(
-        "*", F.inline_outer(F.array(F.struct(F.from_json(text, BODY_SCHEMA).alias("_msgs"))))
+        "*", F.inline_outer(F.array(F.struct(F.from_json(text, schema).alias("_msgs"))))
     )
     b = F.col(body)
     status = (
@@ -112,9 +115,10 @@ def json_schema_parse(df: DataFrame, col: str, schema=BODY_SCHEMA) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.struct(F.from_json(F.col(col), schema).alias("parsed")))))
 
 
-def message_columns(m: Column) -> list[Column]:
-    """The message's top-level keys as short-named columns."""
-    return [m.getField(key).alias(short) for key, (short, _) in TOP_LEVEL_KEYS.items()]
+def message_columns(m: Column, keys: list[str] | None = None) -> list[Column]:
+    """The message's top-level keys (all declared ones, or ``keys``) as short-named columns."""
+    wanted = list(TOP_LEVEL_KEYS) if keys is None else keys
+    return [m.getField(key).alias(TOP_LEVEL_KEYS[key][0]) for key in wanted]
 
 
 def explode_messages(classified: DataFrame, keep_body: bool = True) -> DataFrame:
@@ -128,7 +132,8 @@ def explode_messages(classified: DataFrame, keep_body: bool = True) -> DataFrame
     exploded = classified.filter(F.col("status") == STATUS_OK).select(
         *event_cols, F.posexplode("_msgs").alias("msg_pos", "_m")
     )
-    return exploded.select(*event_cols, "msg_pos", *message_columns(F.col("_m")))
+    parsed_keys = classified.schema["_msgs"].dataType.elementType.fieldNames()
+    return exploded.select(*event_cols, "msg_pos", *message_columns(F.col("_m"), parsed_keys))
 
 
 def messages(captures: DataFrame, keep_body: bool = True) -> DataFrame:

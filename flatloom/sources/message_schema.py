@@ -118,3 +118,7 @@ MESSAGE_SCHEMA = _struct(*[(key, dtype) for key, (_, dtype) in TOP_LEVEL_KEYS.it
 BODY_SCHEMA = _array(MESSAGE_SCHEMA)
 
 MESSAGE_COLUMNS = [short for short, _ in TOP_LEVEL_KEYS.values()]
+
+# Only the transaction id of each message: enough to classify a body and to pick
+# one message per transaction before the full parse.
+KEY_SCHEMA = _array(_struct(("request.transactionId", S)))

@@ -18,9 +18,15 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_flat_offers_parse_bodies_once(spark):
-    plan = _optimized(jobs.flatten_offers(spark, tables_dir("sf0.001")))
-    assert plan.count("from_json(") == 1
+def test_flat_offers_parse_keys_before_and_messages_after_the_shuffle(spark):
+    df = jobs.flatten_offers(spark, tables_dir("sf0.001"))
+    df.collect()
+    plan = _final_plan(df)
+    assert plan.count("from_json(") == 2
+    full = plan.index("StructField(request.criteria.accountCodes")
+    exchange = plan.index("Exchange hashpartitioning")
+    keys_only = plan.index("from_json(ArrayType(StructType(StructField(request.transactionId,StringType,true)),true)")
+    assert full < exchange < keys_only
 
 
 def test_flat_offers_shuffle_only_to_choose_messages(spark):
