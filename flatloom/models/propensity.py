@@ -37,7 +37,7 @@ def numeric_features(df: DataFrame, codes: list[str]) -> tuple[DataFrame, list[s
     cols["single_passenger"] = (F.col("n_passengers") == 1).cast("double")
     cols["passenger_position"] = F.log1p(F.coalesce(F.col("passenger_position"), F.lit(0)).cast("double"))
     cols["n_ptcs"] = F.col("n_ptcs").cast("double")
-    cols["seg_idx"] = F.col("seg_idx").cast("double")
+    cols["segment_position"] = F.col("seg_idx").cast("double")
     cols["min_price"] = F.log1p(F.coalesce(F.array_min(F.transform(F.col("offers"), lambda o: o.price)), F.lit(0.0)))
     return df.withColumns(cols), list(cols)
 
