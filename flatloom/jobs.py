@@ -23,7 +23,7 @@ from flatloom.session import ensure_checkpoint_dir, work_path
 from flatloom.sources import ingest
 from flatloom.sources.captures import classify_bodies, explode_messages, messages, read_capture_table
 from flatloom.sources.message_schema import BODY_SCHEMA, KEY_SCHEMA
-from flatloom.sources.sinks import land_captures, parquet_sink, read_landed_captures
+from flatloom.sources.sinks import land_captures, parquet_sink, read_back, read_landed_captures
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -144,7 +144,7 @@ def quarantine_bad_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = cap_reports.quarantine_rows(classified_captures(spark, tables_dir))
     path = work_path(spark, "quarantine")
     parquet_sink(bad, path, "error", ["capture_day"])
-    return spark.read.parquet(path).select("event_id", "capture_path", "enqueued_at", "reason", "body_bytes")
+    return read_back(spark, path, bad.schema).select("event_id", "capture_path", "enqueued_at", "reason", "body_bytes")
 
 
 def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,8 +311,9 @@ def write_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the flat table by capture day to a fresh folder and reads it back."""
     codes = seat_codes(spark, tables_dir)
     path = work_path(spark, "flat_offers")
-    tables.write_flat_table(spark, flat_rows_by_day(chosen_messages(spark, tables_dir), codes), path, codes)
-    return spark.read.parquet(path)
+    flat = flat_rows_by_day(chosen_messages(spark, tables_dir), codes)
+    tables.write_flat_table(spark, flat, path, codes)
+    return read_back(spark, path, flat.schema)
 
 
 def busiest_capture_day(captured: DataFrame):
@@ -330,7 +331,7 @@ def reprocess_capture_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables.write_flat_table(spark, flat, path, codes)
     day = busiest_capture_day(captures(spark, tables_dir))
     tables.reprocess_day(spark, flat, path, day, codes)
-    return spark.read.parquet(path).filter(F.col("capture_day") == F.lit(day))
+    return read_back(spark, path, flat.schema).filter(F.col("capture_day") == F.lit(day))
 
 
 def upsert_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,7 +348,7 @@ def upsert_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = messages(early).join(arrived, "transactionId", "left_semi").unionByName(messages(late))
     new_rows = flat_rows_by_day(msg_plans.choose_messages(both), codes)
     tables.merge_transactions(spark, path, new_rows, arrived, codes)
-    return spark.read.parquet(path)
+    return read_back(spark, path, new_rows.schema)
 
 
 def flatten_offers_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flatloom.plans.offers import flat_offer_columns
 from flatloom.plans.options import FlattenOptions
 from flatloom.session import ensure_checkpoint_dir
-from flatloom.sources.sinks import path_exists, replace_partitions, validate_columns
+from flatloom.sources.sinks import path_exists, read_back, replace_partitions, validate_columns
 
 PARTITION = "capture_day"
 
@@ -61,7 +61,7 @@ def merge_transactions(spark: SparkSession, path: str, new_rows: DataFrame, repl
     """
     ensure_checkpoint_dir(spark)
     validate_columns(new_rows, flat_table_columns(codes))
-    stored = spark.read.parquet(path)
+    stored = read_back(spark, path, new_rows.schema)
     old_days = stored.join(replaced, "transactionId", "left_semi").select(PARTITION)
     days = old_days.union(new_rows.select(PARTITION)).distinct()
     kept = stored.join(days, PARTITION, "left_semi").join(
