@@ -571,3 +571,115 @@ def exit_rows(rows):
                 agrees = None if reported is None or counted is None else reported == counted
                 out.append((t, si, li, reported, counted, agrees))
     return sorted(out, key=str)
+
+
+def passenger_mix(rows):
+    per = {}
+    for t, (r, m) in chosen(rows).items():
+        seen = set()
+        for p in lst(m.get("request.criteria.passengers")):
+            if not isinstance(p, dict):
+                continue
+            pid = p.get("id")
+            if pid is not None:
+                if pid in seen:
+                    continue
+                seen.add(pid)
+            ptcs = lst(p.get("ptcs")) or [None]
+            for ptc in ptcs:
+                d = per.setdefault((m.get("request.criteria.merchandisingPos"), ptc), [0, set()])
+                d[0] += 1
+                d[1].add(t)
+    return sorted(((k[0], k[1], v[0], len(v[1])) for k, v in per.items()), key=str)
+
+
+def passenger_repeats(rows):
+    out = []
+    for t, (r, m) in chosen(rows).items():
+        pax = [p for p in lst(m.get("request.criteria.passengers")) if isinstance(p, dict)]
+        ids = [p.get("id") for p in pax if p.get("id") is not None]
+        for pid in sorted(set(ids)):
+            entries = [p for p in pax if p.get("id") == pid]
+            if len(entries) > 1:
+                same = all(e.get("ptcs") == entries[0].get("ptcs") for e in entries)
+                out.append((t, pid, len(entries), same))
+    return sorted(out)
+
+
+def leaf_kinds(value, path, out):
+    """Collects kinds per leaf path: boolean, integer, fraction, string or empty container."""
+    if isinstance(value, dict):
+        if not value:
+            out.setdefault(path, set()).add("empty")
+        for k, v in value.items():
+            leaf_kinds(v, f"{path}/{k}" if path else k, out)
+    elif isinstance(value, list):
+        if not value:
+            out.setdefault(path, set()).add("empty")
+        for v in value:
+            leaf_kinds(v, f"{path}/[]", out)
+    elif value is None:
+        out.setdefault(path, set())
+    elif isinstance(value, bool):
+        out.setdefault(path, set()).add("boolean")
+    elif isinstance(value, Num):
+        out.setdefault(path, set()).add("fraction" if any(c in value for c in ".eE") else "integer")
+    else:
+        out.setdefault(path, set()).add("string")
+
+
+def inferred_schema(rows):
+    kinds = {}
+    for r in rows:
+        status, msgs = parse_body(r["body"])
+        for m in msgs:
+            leaf_kinds(m, "", kinds)
+    containers = set()
+    for p in kinds:
+        parts = p.split("/")
+        containers.update("/".join(parts[:i]) for i in range(1, len(parts)))
+    out = {}
+    for path, ks in kinds.items():
+        if path in containers:
+            continue
+        if ks == {"boolean"}:
+            out[path] = "boolean"
+        elif ks == {"integer"}:
+            out[path] = "bigint"
+        elif ks and ks <= {"integer", "fraction"}:
+            out[path] = "double"
+        else:
+            out[path] = "string"
+    return out
+
+
+def resend_report(rows):
+    per = {}
+    seen_events = set()
+    for r in rows:
+        if r["event_id"] in seen_events:
+            continue
+        seen_events.add(r["event_id"])
+        status, msgs = parse_body(r["body"])
+        for m in msgs:
+            t = m.get("request.transactionId")
+            if t is None:
+                continue
+            d = per.setdefault(t, {"bodies": set(), "req": set(), "seg": set(), "pri": set()})
+            d["bodies"].add(bytes(r["body"]))
+
+            def canon(v):
+                def strip(x):
+                    if isinstance(x, dict):
+                        return {k: strip(y) for k, y in x.items() if y is not None}
+                    if isinstance(x, list):
+                        return [strip(y) for y in x]
+                    if isinstance(x, Num):
+                        return {"#n": str(x)}
+                    return x
+                return json.dumps(strip(v), sort_keys=True)
+            d["req"].add(canon({k: v for k, v in m.items() if k.startswith("request.")}))
+            d["seg"].add(canon(m.get("response.segments")))
+            d["pri"].add(canon(m.get("response.pricings")))
+    return sorted((t, len(d["bodies"]), len(d["req"]) == 1, len(d["seg"]) == 1, len(d["pri"]) == 1)
+                  for t, d in per.items() if len(d["bodies"]) >= 2)
