@@ -77,8 +77,8 @@ def capture_volume_daily(classified: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_transactions_daily(classified: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per enqueue day, an estimate of distinct transactions (HyperLogLog++) and exact message count."""
+def approx_distinct_transactions_daily(classified: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per enqueue day, an estimate of distinct transactions (an HLL sketch) and the exact message count."""
     ok = classified.filter(F.col("status") == STATUS_OK).select(
         "event_id", "enqueued_at", F.posexplode("_msgs").alias("_pos", "_m")
     )
@@ -87,7 +87,7 @@ def approx_distinct_transactions_daily(classified: DataFrame, rsd: float = 0.01)
         F.col("_m").getField("request.transactionId").alias("_t"),
     ).filter(F.col("_t").isNotNull()).dropDuplicates(["event_id", "_pos"])
     return msgs.groupBy("enqueued_day").agg(
-        F.approx_count_distinct("_t", rsd).alias("distinct_transactions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("_t", lg_config_k)).alias("distinct_transactions"),
         F.count("*").alias("messages"),
     )
 

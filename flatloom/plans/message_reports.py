@@ -375,12 +375,22 @@ def key_uniqueness_audit(request_legs: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_passengers_by_route(request_legs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(key: Column, lg_config_k: int = 12) -> Column:
+    """Mergeable distinct-count estimate (a DataSketches HLL sketch per group).
+
+    Exact while a group is small (the sketch keeps a list of hashed values), and
+    about 1.6% relative standard error once it is large; partial sketches merge
+    map-side, so a hot group never needs its values in one place.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k))
+
+
+def approx_distinct_passengers_by_route(request_legs: DataFrame) -> DataFrame:
     """Per origin and destination: estimated distinct passengers and exact distinct legs."""
     keys = [F.col("seg_originAirport").alias("origin"), F.col("seg_destinationAirport").alias("destination")]
     legs = request_legs.select(*keys, *ROW_KEY).dropDuplicates(["origin", "destination"] + ROW_KEY)
     return legs.groupBy("origin", "destination").agg(
-        F.approx_count_distinct(F.struct("transactionId", "passengerId"), rsd).alias("passengers"),
+        distinct_estimate(F.xxhash64("transactionId", "passengerId")).alias("passengers"),
         F.count("*").alias("legs"),
     )
 

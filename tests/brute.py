@@ -683,3 +683,62 @@ def resend_report(rows):
             d["pri"].add(canon(m.get("response.pricings")))
     return sorted((t, len(d["bodies"]), len(d["req"]) == 1, len(d["seg"]) == 1, len(d["pri"]) == 1)
                   for t, d in per.items() if len(d["bodies"]) >= 2)
+
+
+def load_sales(path):
+    seen = {}
+    for s in pq.read_table(path).to_pylist():
+        seen.setdefault(s["selection_id"], s)
+    return list(seen.values())
+
+
+def offer_match(rows, sales):
+    ch = chosen(rows)
+    out = []
+    for s in sales:
+        m = ch.get(s["transaction_id"], (None, None))[1]
+        entry = None
+        if m is not None:
+            hits = [p for p in lst(m.get("response.pricings")) if isinstance(p, dict) and p.get("pricingId") == s["pricing_id"]]
+            entry = hits[0] if hits else None
+        price = None
+        if entry is not None:
+            services = lst(entry.get("optionalServices"))
+            price = (services[0] or {}).get("price") if services else None
+        letter = s["seat_letter"].strip().upper() if s["seat_letter"] is not None else None
+        found = False
+        if m is not None:
+            resp = lst(m.get("response.segments"))
+            if s["seg_idx"] is not None and 0 <= s["seg_idx"] < len(resp):
+                for sm in lst((resp[s["seg_idx"]] or {}).get("seatMaps")):
+                    for row in lst((sm or {}).get("seatRows")):
+                        row = row or {}
+                        if row.get("id") == s["seat_row"] and any((x or {}).get("seatId") == letter
+                                                                   for x in lst(row.get("seats"))):
+                            found = True
+        paid, offered = s["paid_amount"], dec(price)
+        match = None if paid is None or offered is None else paid == offered
+        out.append((s["selection_id"], s["transaction_id"], m is not None and entry is not None, price, found, match))
+    return sorted(out, key=str)
+
+
+def conversion(rows, sales, codes):
+    ch = chosen(rows)
+    offered = {c: set() for c in codes}
+    for t, (r, m) in ch.items():
+        for p in lst(m.get("response.pricings")):
+            pid = (p or {}).get("pricingId")
+            if isinstance(pid, str) and pid[3:6] in offered:
+                offered[pid[3:6]].add(t)
+    bought, sold = {c: set() for c in codes}, {c: set() for c in codes}
+    for s in sales:
+        c = s["pricing_id"][3:6]
+        if c in bought:
+            bought[c].add(s["transaction_id"])
+            if s["transaction_id"] in ch:
+                sold[c].add(s["selection_id"])
+    out = []
+    for c in codes:
+        o, b = len(offered[c]), len(offered[c] & bought[c])
+        out.append((c, o, b, (b / o) if o else None, len(sold[c])))
+    return sorted(out)
