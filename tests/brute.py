@@ -742,3 +742,70 @@ def conversion(rows, sales, codes):
         o, b = len(offered[c]), len(offered[c] & bought[c])
         out.append((c, o, b, (b / o) if o else None, len(sold[c])))
     return sorted(out)
+
+
+KNOWN_KEYS = {"request.transactionId", "request.criteria.accountCodes", "request.criteria.displayCurrency",
+              "request.criteria.merchandisingPos", "request.criteria.salesCity", "request.criteria.passengers",
+              "request.criteria.segments", "request.criteria.optionalServiceMatches", "response.segments",
+              "response.pricings"}
+
+
+def capture_date(path):
+    m = re.search(r"([0-9]{4})/([0-9]{2})/([0-9]{2})/", path)
+    import datetime as dt
+    return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))) if m else None
+
+
+def schema_drift(rows):
+    per, missing = {}, {}
+    seen = set()
+    for r in rows:
+        if r["event_id"] in seen:
+            continue
+        seen.add(r["event_id"])
+        status, msgs = parse_body(r["body"])
+        day = capture_date(r["capture_path"])
+        for m in msgs:
+            keys = set(m)
+            if KNOWN_KEYS - keys:
+                missing[day] = missing.get(day, 0) + 1
+            for k in keys - KNOWN_KEYS:
+                per[(day, k)] = per.get((day, k), 0) + 1
+    return sorted((d, k, n, missing.get(d, 0)) for (d, k), n in per.items())
+
+
+def price_changes(rows):
+    per = {}
+    seen = set()
+    for r in rows:
+        status, msgs = parse_body(r["body"])
+        for pos, m in enumerate(msgs):
+            if (r["event_id"], pos) in seen:
+                continue
+            seen.add((r["event_id"], pos))
+            t = m.get("request.transactionId")
+            if t is None:
+                continue
+            per.setdefault(t, []).append(((r["enqueued_at"], r["event_id"], pos), bytes(r["body"]), m))
+    out = []
+    for t, items in per.items():
+        if len({b for _, b, _ in items}) < 2:
+            continue
+        items.sort(key=lambda x: x[0])
+        first, last = items[0][2], items[-1][2]
+
+        def prices(m):
+            got = {}
+            for p in lst(m.get("response.pricings")):
+                p = p or {}
+                pid = p.get("pricingId")
+                if pid is None or pid in got:
+                    continue
+                services = lst(p.get("optionalServices"))
+                got[pid] = (services[0] or {}).get("price") if services else None
+            return got
+        a, b = prices(first), prices(last)
+        for pid in a:
+            if pid in b:
+                out.append((t, pid, a[pid], b[pid], a[pid] != b[pid]))
+    return sorted(out, key=str)

@@ -119,3 +119,31 @@ def test_distinct_transactions_per_day_within_five_percent(spark, folder):
     assert got.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_schema_drift(spark, folder):
+    got = sorted(tuple(r) for r in jobs.schema_drift_report(spark, tables_dir(folder)).collect())
+    assert got == brute.schema_drift(_rows(folder))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_price_change_by_resend(spark, folder):
+    got = sorted((tuple(r) for r in jobs.price_change_by_resend(spark, tables_dir(folder)).collect()), key=str)
+    assert got == brute.price_changes(_rows(folder))
+
+
+def test_stage_counts_agree_with_the_tables(spark):
+    folder = tables_dir("sf0.01")
+    counts = {r["stage"]: r["row_count"] for r in jobs.stage_row_counts(spark, folder).collect()}
+    assert counts["messages"] == jobs.chosen_messages(spark, folder).count()
+    assert counts["request_legs"] == jobs.request_legs(spark, folder).count()
+    assert counts["request_attributes"] == jobs.request_attributes(spark, folder).count()
+    assert counts["seat_availability"] == jobs.seat_availability(spark, folder).count()
+    assert counts["flatten_offers"] == jobs.flatten_offers(spark, folder).count()
+    assert counts["priced_offers"] == jobs.priced_offers(spark, folder).count()
+    assert counts["missing_pricing"] == jobs.missing_pricing_audit(spark, folder).count()
+    assert counts["null_seat_maps"] == jobs.missing_seat_maps_audit(spark, folder).count()
+    audit = jobs.key_uniqueness_audit(spark, folder).first()
+    assert counts["distinct_row_keys"] == audit["distinct_keys"] and counts["request_legs"] == audit["rows"]
+    assert counts["passenger_ptc_segments"] >= counts["null_seat_maps"]
