@@ -8,14 +8,15 @@ First arrival wins: per transaction id, the message of the event with the
 smallest ``(landed_at, hub_partition, sequence_number)`` is kept, and every
 later event of that transaction, however late, is ignored. Within a batch the
 winner is chosen by a partial aggregate; across batches, transactions already
-stored are removed by an anti-join with the stored ids of earlier batches.
+stored are removed by an anti-join with the stored ids of earlier batches,
+reading only the transaction-id buckets present in the batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,16 @@ from flatloom.sources.captures import STATUS_OK, classify_bodies, explode_messag
 from flatloom.streaming.tables import BatchTable
 
 
+# Stored messages are partitioned by a hash bucket of the transaction id, so the
+# duplicate check of a batch lists only the buckets its transactions fall in.
+BUCKET_COLUMN = "txn_bucket"
+TRANSACTION_BUCKETS = 256
+
+
+def transaction_bucket(txid: Column) -> Column:
+    return F.pmod(F.xxhash64(txid), F.lit(TRANSACTION_BUCKETS)).cast("int")
+
+
 def capture_stream(spark: SparkSession, landing: str, schema: T.StructType,
                    max_files_per_trigger: int = 1) -> DataFrame:
     """Capture events as a stream of Parquet files landing in ``landing``, oldest first."""
@@ -69,15 +80,17 @@ class FirstArrivalPipeline:
         try:
             self._quarantine(spark, classified, batch_id)
             msgs = explode_messages(classified)
-            new = first_arrivals(msgs)
+            new = first_arrivals(msgs).withColumn(BUCKET_COLUMN, transaction_bucket(F.col("transactionId")))
             stored = self.messages.read(spark, before=batch_id)
             if stored is not None:
-                new = new.join(stored.select("transactionId"), "transactionId", "left_anti")
+                buckets = [r[0] for r in new.select(BUCKET_COLUMN).distinct().collect()]
+                seen = stored.filter(F.col(BUCKET_COLUMN).isin(buckets)).select(BUCKET_COLUMN, "transactionId")
+                new = new.join(seen, [BUCKET_COLUMN, "transactionId"], "left_anti")
             new = new.persist()
             try:
-                self.messages.write(new, batch_id)
+                self.messages.write(new, batch_id, partition_by=[BUCKET_COLUMN])
                 for table, fn in self.outputs.values():
-                    table.write(fn(new), batch_id)
+                    table.write(fn(new.drop(BUCKET_COLUMN)), batch_id)
             finally:
                 new.unpersist()
         finally:
@@ -94,7 +107,8 @@ class FirstArrivalPipeline:
         return _write_stream(stream, self.process, checkpoint, available_now)
 
     def stored_messages(self, spark: SparkSession) -> DataFrame | None:
-        return self.messages.rows(spark)
+        rows = self.messages.rows(spark)
+        return None if rows is None else rows.drop(BUCKET_COLUMN)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame | None:
         return self.outputs[name][0].rows(spark)

@@ -9,6 +9,7 @@ example, the transaction ids already stored).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +26,12 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Replaces the rows of one batch; replaying the batch rewrites the same rows."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
@@ -36,7 +40,10 @@ class BatchTable:
         """All rows, or those of batches before ``before``; None when nothing was written yet."""
         if not self.exists(spark):
             return None
-        df = spark.read.option("basePath", self.path).parquet(self.path)
+        try:
+            df = spark.read.option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            return None
         if before is not None:
             df = df.filter(F.col(BATCH_COLUMN) < F.lit(before))
         return df
