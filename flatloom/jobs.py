@@ -243,10 +243,8 @@ def preview_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts every stage over one checkpointed copy of the chosen messages."""
-    ensure_checkpoint_dir(spark)
-    chosen = chosen_messages(spark, tables_dir).checkpoint(eager=True)
-    return audits.stage_row_counts(chosen, seat_codes(spark, tables_dir))
+    """Row count of every flattening stage, in one pass over the chosen messages."""
+    return audits.stage_row_counts(chosen_messages(spark, tables_dir), seat_codes(spark, tables_dir))
 
 
 def infer_message_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,11 +308,14 @@ def flat_rows_by_day(chosen: DataFrame, codes: list[str]) -> DataFrame:
 
 
 def write_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the flat table by capture day to a fresh folder and reads it back."""
+    """Writes the flat table by capture day to a fresh folder, with its stage counts beside it, and reads it back."""
+    ensure_checkpoint_dir(spark)
     codes = seat_codes(spark, tables_dir)
     path = work_path(spark, "flat_offers")
-    flat = flat_rows_by_day(chosen_messages(spark, tables_dir), codes)
+    chosen = chosen_messages(spark, tables_dir).checkpoint(eager=True)
+    flat = flat_rows_by_day(chosen, codes)
     tables.write_flat_table(spark, flat, path, codes)
+    tables.write_stage_counts(audits.stage_row_counts(chosen, codes), path)
     return read_back(spark, path, flat.schema)
 
 

@@ -1,17 +1,22 @@
 """Row counts after each flattening stage.
 
-The counts show fan-out and silent loss between stages. All stages read one
-materialised copy of the chosen messages, so the parse and the dedupe shuffle run
-once; the eleven counts then run as one union of global aggregates.
+The counts show fan-out and silent loss between stages. Each stage's rows are
+counted per message from array sizes (no stage table is built), and one global
+sum adds them up, so the whole report is one pass over the chosen messages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatloom.functions.columns import or_empty
 from flatloom.plans import legs, message_reports, offers, seats
-from flatloom.plans.legs import ROW_KEY, unique_passengers
+from flatloom.plans.legs import ROW_KEY, reference_in_scope, unique_passengers
+from flatloom.plans.message_reports import unpriced_status_features
+from flatloom.plans.offers import kept_annotations
+from flatloom.plans.options import FlattenOptions
+from flatloom.plans.seats import counted_features
 
 STAGES = [
     "messages", "passenger_ptcs", "passenger_ptc_segments", "null_seat_maps", "request_legs",
@@ -40,8 +45,8 @@ def stage_frames(chosen: DataFrame, codes: list[str]) -> dict[str, DataFrame]:
     }
 
 
-def stage_row_counts(chosen: DataFrame, codes: list[str]) -> DataFrame:
-    """One row per stage with its row count."""
+def stage_row_counts_by_materialising(chosen: DataFrame, codes: list[str]) -> DataFrame:
+    """Stage counts by building every stage table and counting it (a reference for the fast form)."""
     frames = stage_frames(chosen, codes)
     counts = [frames[s].agg(F.count("*").alias("row_count")).select(F.lit(s).alias("stage"), "row_count")
               for s in STAGES]
@@ -49,3 +54,63 @@ def stage_row_counts(chosen: DataFrame, codes: list[str]) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def _sum(arr: Column) -> Column:
+    return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))
+
+
+def _len(arr: Column) -> Column:
+    return F.coalesce(F.size(arr), F.lit(0))
+
+
+def message_stage_counts(chosen: DataFrame, codes: list[str], options: FlattenOptions | None = None) -> DataFrame:
+    """Each message's row count in every stage, from array sizes alone.
+
+    Leg rows are passenger types x legs; attribute rows need an in-scope attribute
+    for the passenger and segment; seat rows need a counted seat; offers multiply
+    the scoped row keys by the message's (annotated) pricings. Nothing fans out.
+    """
+    options = options or FlattenOptions()
+    pax = unique_passengers(F.col("passengers"))
+    segs = or_empty(F.col("segments"))
+    legs = _sum(F.transform(segs, lambda s: _len(s.seatMaps)))
+    types = _sum(F.transform(pax, lambda p: _len(p.ptcs)))
+    typed = F.size(F.filter(pax, lambda p: _len(p.ptcs) > 0)).cast("bigint")
+    keyed = F.filter(or_empty(F.col("matches")), lambda m: m.key.isNotNull())
+
+    def in_scope(pid: Column, i: Column) -> Column:
+        return F.exists(keyed, lambda m: F.exists(or_empty(m.references),
+                                                   lambda r: reference_in_scope(r, pid, i, options.match)))
+
+    def scoped_legs(p: Column) -> Column:
+        return _sum(F.transform(segs, lambda s, i: F.when(in_scope(p.id, i), _len(s.seatMaps)).otherwise(0)))
+
+    scoped_types = _sum(F.transform(pax, lambda p: _len(p.ptcs).cast("bigint") * scoped_legs(p)))
+    scoped_keys = _sum(F.transform(F.filter(pax, lambda p: _len(p.ptcs) > 0), scoped_legs))
+    counted = F.size(counted_features(F.col("responseSegments"), codes)) > 0
+    unpriced = unpriced_status_features(F.col("responseSegments")) > 0
+    annotated = F.size(F.filter(or_empty(F.col("pricings")),
+                                lambda p: F.size(kept_annotations(p.optionalServices, options)) > 0))
+    zero = F.lit(0).cast("bigint")
+    return chosen.select(
+        F.lit(1).cast("bigint").alias("messages"),
+        types.alias("passenger_ptcs"),
+        (types * _len(segs)).alias("passenger_ptc_segments"),
+        (types * F.size(F.filter(segs, lambda s: s.seatMaps.isNull()))).alias("null_seat_maps"),
+        (types * legs).alias("request_legs"),
+        (typed * legs).alias("distinct_row_keys"),
+        scoped_types.alias("request_attributes"),
+        F.when(counted, typed * legs).otherwise(zero).alias("seat_availability"),
+        F.when(unpriced, typed * legs).otherwise(zero).alias("missing_pricing"),
+        F.when(counted, scoped_keys * _len(F.col("pricings"))).otherwise(zero).alias("priced_offers"),
+        F.when(counted, scoped_keys * annotated).otherwise(zero).alias("flatten_offers"),
+    )
+
+
+def stage_row_counts(chosen: DataFrame, codes: list[str], options: FlattenOptions | None = None) -> DataFrame:
+    """One row per stage with its row count, from one pass and one global sum."""
+    per_message = message_stage_counts(chosen, codes, options)
+    totals = per_message.agg(*[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in STAGES])
+    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("row_count")) for s in STAGES])
+    return totals.select(F.inline(rows))

@@ -44,6 +44,16 @@ def write_flat_table(spark: SparkSession, flat: DataFrame, path: str, codes: lis
     replace_partitions(flat, path, [PARTITION])
 
 
+def stage_counts_path(path: str) -> str:
+    """Where a flat table's stage counts live: beside its partitions, hidden from table readers."""
+    return f"{path.rstrip('/')}/_stage_counts"
+
+
+def write_stage_counts(counts: DataFrame, path: str) -> None:
+    """Publishes the row counts of a flattening run as a side table of the flat table."""
+    counts.write.mode("overwrite").parquet(stage_counts_path(path))
+
+
 def reprocess_day(spark: SparkSession, flat: DataFrame, path: str, day: date, codes: list[str]) -> None:
     """Replaces one day of the stored table with freshly computed rows of that day."""
     rows = flat.filter(F.col(PARTITION) == F.lit(day))

@@ -147,3 +147,13 @@ def test_stage_counts_agree_with_the_tables(spark):
     audit = jobs.key_uniqueness_audit(spark, folder).first()
     assert counts["distinct_row_keys"] == audit["distinct_keys"] and counts["request_legs"] == audit["rows"]
     assert counts["passenger_ptc_segments"] >= counts["null_seat_maps"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fast_stage_counts_equal_materialised_counts(spark, folder):
+    from flatloom.plans import audits
+    chosen = jobs.chosen_messages(spark, tables_dir(folder))
+    codes = jobs.seat_codes(spark, tables_dir(folder))
+    fast = {r["stage"]: r["row_count"] for r in audits.stage_row_counts(chosen, codes).collect()}
+    slow = {r["stage"]: r["row_count"] for r in audits.stage_row_counts_by_materialising(chosen, codes).collect()}
+    assert fast == slow

@@ -105,3 +105,12 @@ def test_date_range_reads_only_the_range(spark):
     expected = jobs.offers.flatten_offers(choose_messages(messages(ranged)), jobs.seat_codes(spark, tables_dir("sf0.01")))
     assert sorted(map(str, df.collect())) == sorted(map(str, expected.collect()))
     assert isinstance(first, dt.date)
+
+
+def test_write_publishes_stage_counts_beside_the_table(spark):
+    from flatloom.plans.tables import stage_counts_path
+    df = jobs.write_flat_offers(spark, tables_dir("sf0.001"))
+    path = df.inputFiles()[0].split("/capture_day=")[0]
+    counts = {r["stage"]: r["row_count"] for r in spark.read.parquet(stage_counts_path(path)).collect()}
+    assert counts["flatten_offers"] == df.count()
+    assert "stage" not in df.columns
