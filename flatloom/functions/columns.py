@@ -6,8 +6,6 @@ whole-stage code generation; none calls back into Python.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -134,8 +132,3 @@ def capture_day(path: Column | str) -> Column:
     ymd = F.regexp_extract(p, r"(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/", 0)
     digits = F.regexp_replace(ymd, "[^0-9]", "")
     return F.when(F.length(digits) == 8, F.try_to_date(digits, "yyyyMMdd"))
-
-
-def first_by_position(arr: Column, pred: Callable[[Column], Column]) -> Column:
-    """First element of an array satisfying a predicate, or null."""
-    return F.get(F.filter(arr, pred), 0)

@@ -101,10 +101,6 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     return bad.dropDuplicates(["event_id"])
 
 
-def quarantine_listing(classified: DataFrame) -> DataFrame:
-    return quarantine_rows(classified).select("event_id", "capture_path", "enqueued_at", "reason", "body_bytes")
-
-
 def ingest_status(classified: DataFrame) -> DataFrame:
     """One row per event id: its status, message count and first transaction id."""
     rows = classified.select(

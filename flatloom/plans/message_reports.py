@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatloom.functions.columns import (
-    ROW_PREFIX, SEAT_AVAILABLE, STATUS_DESCRIPTIONS, annotation_label, digits_to_long, first_element,
+    ROW_PREFIX, SEAT_AVAILABLE, STATUS_DESCRIPTIONS, annotation_label, first_element,
     or_empty, price_decimal, seat_type_code, valid_price,
 )
 from flatloom.plans.legs import ROW_KEY, leg_frame, unique_passengers
@@ -416,7 +416,3 @@ def sample_messages_by_city(chosen: DataFrame, seed: int = 7, fraction: float =
     return kept.select("transactionId", "sales_city", "event_id").unionByName(fallback).select(
         F.col("transactionId").alias("transaction_id"), "sales_city", "event_id"
     )
-
-
-def annotation_row_numbers(values: Column) -> Column:
-    return F.when(F.size(values) == 1, digits_to_long(F.get(values, 0)))

@@ -200,7 +200,3 @@ def equipment_attributes(chosen: DataFrame) -> DataFrame:
         slice_.getField("distance").alias("slice_distance"),
         slice_.getField("duration").alias("slice_duration"),
     )
-
-
-def offer_row_key() -> list[str]:
-    return ROW_KEY + ["resp_pricing_pricingId"]
