@@ -809,3 +809,43 @@ def price_changes(rows):
             if pid in b:
                 out.append((t, pid, a[pid], b[pid], a[pid] != b[pid]))
     return sorted(out, key=str)
+
+
+def leaf_type(kinds):
+    if kinds == {"boolean"}:
+        return "boolean"
+    if kinds == {"integer"}:
+        return "bigint"
+    if kinds and kinds <= {"integer", "fraction"}:
+        return "double"
+    return "string"
+
+
+def schema_history(rows):
+    per_day = {}
+    seen = set()
+    for r in rows:
+        if r["event_id"] in seen:
+            continue
+        seen.add(r["event_id"])
+        status, msgs = parse_body(r["body"])
+        day = capture_date(r["capture_path"])
+        for m in msgs:
+            leaf_kinds(m, "", per_day.setdefault(day, {}))
+    final = inferred_schema(rows)
+    out = []
+    for path, typ in final.items():
+        running, first, current, changes = set(), None, None, 0
+        for day in sorted(per_day):
+            ks = per_day[day].get(path)
+            if not ks:
+                continue
+            running |= ks
+            merged = leaf_type(running - {"empty"}) if running - {"empty"} else "string"
+            if first is None:
+                first, current = day, merged
+            elif merged != current:
+                changes += 1
+                current = merged
+        out.append((path, typ, first, changes))
+    return sorted(out)

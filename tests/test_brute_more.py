@@ -157,3 +157,9 @@ def test_fast_stage_counts_equal_materialised_counts(spark, folder):
     fast = {r["stage"]: r["row_count"] for r in audits.stage_row_counts(chosen, codes).collect()}
     slow = {r["stage"]: r["row_count"] for r in audits.stage_row_counts_by_materialising(chosen, codes).collect()}
     assert fast == slow
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_schema_history(spark, folder):
+    got = sorted(tuple(r) for r in jobs.schema_history(spark, tables_dir(folder)).collect())
+    assert got == brute.schema_history(_rows(folder))
