@@ -341,7 +341,9 @@ def upsert_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the table from the earlier half of the captures, then merges the later half."""
     codes = seat_codes(spark, tables_dir)
     captured = captures(spark, tables_dir)
-    cut = captured.select(F.percentile(F.unix_micros("landed_at"), 0.5).alias("m")).first()["m"]
+    # A mergeable quantile sketch finds the split instant in bounded memory; any instant
+    # gives the same final table, only the split between build and merge moves.
+    cut = captured.select(F.percentile_approx(F.unix_micros("landed_at"), 0.5, 10000).alias("m")).first()["m"]
     early = captured.filter(F.unix_micros("landed_at") <= F.lit(cut))
     late = captured.filter(F.unix_micros("landed_at") > F.lit(cut))
     path = work_path(spark, "flat_offers")
