@@ -267,4 +267,5 @@ def test_non_numeric_segment_reference_matches_nothing(spark):
 
 
 def test_corrupt_body_gives_no_rows(spark):
+    # Made up for the test: a deliberately truncated body.
     assert flat(spark, b"{bad") == []
