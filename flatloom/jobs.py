@@ -21,7 +21,10 @@ from flatloom.plans import selections as sel_plans
 from flatloom.plans.options import FlattenOptions
 from flatloom.session import ensure_checkpoint_dir, work_path
 from flatloom.sources import ingest
-from flatloom.sources.captures import classify_bodies, explode_messages, messages, read_capture_table
+from flatloom.sources.captures import (
+    avro_capture_scan, classify_bodies, explode_messages, messages, read_capture_table, spread_small_scan,
+    write_capture_files,
+)
 from flatloom.sources.message_schema import BODY_SCHEMA, KEY_SCHEMA
 from flatloom.sources.sinks import land_captures, parquet_sink, read_back, read_landed_captures
 
@@ -148,9 +151,16 @@ def quarantine_bad_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parses every capture, stores messages by day, quarantines bad bodies, and lists event statuses."""
+    """Lands the captures as Avro files in dated folders, then ingests them from there.
+
+    The ingest reads the capture files recursively (with or without extension),
+    parses them with the declared schema, stores messages by day, quarantines bad
+    bodies and records counts; it returns one status row per event.
+    """
     root = work_path(spark, "ingest")
-    result = ingest.ingest(spark, captures(spark, tables_dir), root)
+    write_capture_files(captures(spark, tables_dir), f"{root}/landing")
+    landed = spread_small_scan(spark, avro_capture_scan(spark, f"{root}/landing"))
+    result = ingest.ingest(spark, landed.drop("partition", "year", "month", "day"), f"{root}/out")
     return result.status
 
 

@@ -52,7 +52,8 @@ def avro_capture_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Reads Avro capture files recursively, with or without the ``.avro`` extension.
 
     ``path`` may be a folder, a glob such as ``root/*/2026/06/0[1-3]`` or a list of
-    them; only matching folders are listed, so dated globs prune whole days.
+    them; only matching folders are listed, so dated globs prune whole days. Files
+    that carry a ``capture_path`` column keep it; otherwise it is the file's path.
     """
     reader = (
         spark.read.format(AVRO_FORMAT)
@@ -60,7 +61,24 @@ def avro_capture_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
         .option("ignoreExtension", "true")
     )
     paths = [path] if isinstance(path, str) else list(path)
-    return reader.load(paths).withColumn("capture_path", F.col("_metadata.file_path"))
+    df = reader.load(paths)
+    if "capture_path" in df.columns:
+        return df
+    return df.withColumn("capture_path", F.col("_metadata.file_path"))
+
+
+def write_capture_files(captures: DataFrame, root: str, mode: str = "error") -> None:
+    """Writes capture events as Avro files in dated folders ``partition=P/year=Y/month=M/day=D``.
+
+    Folders come from each event's bus partition and capture day, so a reader can
+    list one day's files without touching others; the events keep all columns.
+    """
+    day = capture_day("capture_path")
+    dated = captures.withColumns({
+        "partition": F.col("hub_partition"),
+        "year": F.date_format(day, "yyyy"), "month": F.date_format(day, "MM"), "day": F.date_format(day, "dd"),
+    })
+    dated.write.mode(mode).format(AVRO_FORMAT).partitionBy("partition", "year", "month", "day").save(root)
 
 
 def dated_globs(root: str, days: list) -> list[str]:
