@@ -69,8 +69,42 @@ def counted_features(response_segments: Column, codes: list[str]) -> Column:
     return F.filter(feats, lambda x: x.code.isin(*codes))
 
 
+# Token delimiters for counting by string search: "|" opens and ";" closes each token.
+TOKEN_OPEN, TOKEN_CLOSE = "|", ";"
+
+
+def _token_occurrences(text: Column, token: str) -> Column:
+    """Exact occurrences of a delimited token: the delimiters only occur at token edges."""
+    return ((F.length(text) - F.length(F.replace(text, F.lit(token), F.lit("")))) / F.lit(len(token))).cast("int")
+
+
+def token_text(counted: Column) -> Column:
+    """The counted features rendered once as ``|<code><1 if available else 0>;`` tokens."""
+    return F.concat_ws("", F.transform(counted, lambda x: F.concat(
+        F.lit(TOKEN_OPEN), x.code, F.when(x.available, F.lit("1")).otherwise(F.lit("0")), F.lit(TOKEN_CLOSE))))
+
+
+def counts_from_tokens(text: Column, codes: list[str]) -> Column:
+    """``<code>_count`` and ``<code>_available`` as native substring counts over token text."""
+    fields = []
+    for c in codes:
+        free = _token_occurrences(text, f"{TOKEN_OPEN}{c}1{TOKEN_CLOSE}")
+        taken = _token_occurrences(text, f"{TOKEN_OPEN}{c}0{TOKEN_CLOSE}")
+        fields.append((free + taken).alias(f"{c}_count"))
+        fields.append(free.alias(f"{c}_available"))
+    return F.struct(*fields)
+
+
+def tokens_usable(codes: list[str]) -> bool:
+    return not any(TOKEN_OPEN in c or TOKEN_CLOSE in c for c in codes)
+
+
 def code_counts(counted: Column, codes: list[str]) -> Column:
     """A struct of ``<code>_count`` and ``<code>_available`` per code."""
+    return _code_counts_by_filter(counted, codes)
+
+
+def _code_counts_by_filter(counted: Column, codes: list[str]) -> Column:
     fields = []
     for c in codes:
         of_code = F.filter(counted, lambda x: x.code == F.lit(c))
@@ -108,7 +142,12 @@ def with_message_counts(chosen: DataFrame, codes: list[str], seat_scope: str = "
     if seat_scope == "leg":
         return compute_once(chosen, {"_leg_counts": leg_counts(F.col("responseSegments"), codes)})
     counted = compute_once(chosen, {"_feats": counted_features(F.col("responseSegments"), codes)})
-    counted = compute_once(counted, {"_counts": code_counts(F.col("_feats"), codes), "_counted": F.size("_feats")})
+    if tokens_usable(codes):
+        # Render the features once as text, then count every code natively over it.
+        counted = compute_once(counted, {"_tokens": token_text(F.col("_feats")), "_counted": F.size("_feats")})
+        counted = counted.withColumn("_counts", counts_from_tokens(F.col("_tokens"), codes)).drop("_tokens")
+    else:
+        counted = compute_once(counted, {"_counts": code_counts(F.col("_feats"), codes), "_counted": F.size("_feats")})
     return counted.drop("_feats")
 
 
