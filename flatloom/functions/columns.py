@@ -126,6 +126,14 @@ def digits_to_long(text: Column | str) -> Column:
     return F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint"))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def capture_day(path: Column | str) -> Column:
     """The date of the ``YYYY/MM/DD`` folders in a capture file path."""
     p = _col(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatloom.functions.columns import utc_date
 from flatloom.sources.captures import STATUS_OK, body_decode
 
 HOUR_US = 3600 * 1_000_000
@@ -24,7 +25,8 @@ def lateness_us() -> Column:
 
 
 def enqueued_day() -> Column:
-    return F.to_date(F.col("enqueued_at"))
+    """The UTC date an event was enqueued."""
+    return utc_date("enqueued_at")
 
 
 def distinct_events(df: DataFrame, cols: list[str]) -> DataFrame:
