@@ -64,3 +64,13 @@ def test_body_decode_replaces_each_maximal_invalid_sequence(spark):
     want = [None if b is None else b.decode("utf-8", "replace") for b in bodies]
     assert [r["body_text"] for r in rows] == want
     assert [r["body_bytes"] for r in rows] == [None if b is None else len(b) for b in bodies]
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 6, 1, 23, 30),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(C.utc_date(F.col("t"))).first()[0] == dt.date(2026, 6, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

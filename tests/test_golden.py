@@ -269,3 +269,14 @@ def test_non_numeric_segment_reference_matches_nothing(spark):
 def test_corrupt_body_gives_no_rows(spark):
     # Made up for the test: a deliberately truncated body.
     assert flat(spark, b"{bad") == []
+
+
+def test_keep_unmatched_keeps_what_inner_steps_drop(spark):
+    msg = variant(_set_seat_maps(None))
+    opts = FlattenOptions(keys=OPTIONS.keys, seat_types=OPTIONS.seat_types, keep_unmatched=True, keep_position=True)
+    rows = flat(spark, msg, options=opts)
+    assert {r["resp_pricing_pricingId"] for r in rows} == {"MAW", "PPP", "MMM"}
+    legless = [r for r in rows if r["seg_idx"] == 1]
+    assert legless and {r["seg_seatMaps_idx"] for r in legless} == {None}
+    assert {r["os_id"] for r in rows} == {0, 1, 2}
+    assert len(flat(spark, msg)) < len(rows)
