@@ -9,15 +9,19 @@ capture file holding each transaction's chosen message.
 - ``merge_transactions`` replaces every row of the transactions that arrived
   again. It rewrites only the days that hold old or new rows of those
   transactions; the new content of each is materialised to the checkpoint
-  folder first, so the table is never read while it is being replaced.
+  folder first, so the table is never read while it is being replaced. A day
+  left with no rows is emptied by Spark's static partition overwrite.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatloom.plans.offers import flat_offer_columns
 from flatloom.plans.options import FlattenOptions
@@ -71,11 +75,37 @@ def merge_transactions(spark: SparkSession, path: str, new_rows: DataFrame, repl
     """
     ensure_checkpoint_dir(spark)
     validate_columns(new_rows, flat_table_columns(codes))
+    new_rows = new_rows.checkpoint(eager=True)
     stored = read_back(spark, path, new_rows.schema)
     old_days = stored.join(replaced, "transactionId", "left_semi").select(PARTITION)
-    days = old_days.union(new_rows.select(PARTITION)).distinct()
-    kept = stored.join(days, PARTITION, "left_semi").join(
-        replaced, "transactionId", "left_anti"
-    )
+    # The touched days: a short list (bounded by the table's days), read before anything is replaced.
+    days = sorted(r[0] for r in old_days.union(new_rows.select(PARTITION)).distinct().collect() if r[0] is not None)
+    kept = stored.filter(F.col(PARTITION).isin(days)).join(replaced, "transactionId", "left_anti")
     content = kept.select(*flat_table_columns(codes)).unionByName(new_rows).checkpoint(eager=True)
     replace_partitions(content, path, [PARTITION])
+    present = {r[0] for r in content.select(PARTITION).distinct().collect()}
+    empty_partitions(spark, path, new_rows.schema, [d for d in days if d not in present])
+
+
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, days: list) -> None:
+    """Leaves the given day partitions of the table at ``path`` with no rows.
+
+    Dynamic overwrite cannot express an empty partition, so this runs Spark's
+    static partition overwrite with an empty query through a temporary external
+    table over the same folder; dropping that table afterwards keeps the data.
+    """
+    if not days:
+        return
+    name = f"flatloom_merge_{uuid.uuid4().hex}"
+    data_cols = [f for f in schema.fields if f.name != PARTITION]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+    spark.sql(f"CREATE TABLE {name} ({ddl}, {PARTITION} date) USING parquet PARTITIONED BY ({PARTITION}) "
+              f"LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{day.isoformat()}') "
+                      f"SELECT {nothing} FROM VALUES (0) AS v(x) WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -114,3 +114,12 @@ def test_write_publishes_stage_counts_beside_the_table(spark):
     counts = {r["stage"]: r["row_count"] for r in spark.read.parquet(stage_counts_path(path)).collect()}
     assert counts["flatten_offers"] == df.count()
     assert "stage" not in df.columns
+
+
+def test_empty_partitions_clears_only_the_named_days(spark):
+    path = f"{_scratch()}/t"
+    df = spark.createDataFrame([(1, ["a"], dt.date(2026, 6, 1)), (2, None, dt.date(2026, 6, 2))],
+                               "x int, `osm_BE 7Day` array<string>, capture_day date")
+    df.write.partitionBy("capture_day").parquet(path)
+    tables.empty_partitions(spark, path, df.schema, [dt.date(2026, 6, 2)])
+    assert [r["x"] for r in spark.read.parquet(path).collect()] == [1]
