@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatloom.llm.contamination import find_contamination
 from flatloom.llm.language_codes import add_language, train_languages
 from flatloom.llm.packing import pack_documents
 from flatloom.llm.sampling import held_out
 from flatloom.llm.secret_ledger import find_secrets
+from flatloom.llm.similar_sets import similar_documents
 from flatloom.llm.staging import scratch_path
 from flatloom.llm.token_planes import read_token_store, write_token_store
 from flatloom.llm.toxicity import add_toxicity, train_toxicity
@@ -76,3 +78,17 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
                         count("hex").alias("n_hex"),
                         F.sha2(joined(F.filter("secrets", lambda s: s["rank"] < 3)), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents that lie inside a window of ten words of any benchmark item, and those items."""
+    found = find_contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.col("n_words").cast("long"), F.col("n_hit").cast("long"),
+                        F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups all documents that share nine tenths of their three-word shingles, directly or through others."""
+    return similar_documents(_table(spark, tables_dir, "documents"))
