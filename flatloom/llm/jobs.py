@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flatloom.llm.contamination import find_contamination
 from flatloom.llm.language_codes import add_language, train_languages
+from flatloom.llm.near_vectors import near_vectors
 from flatloom.llm.packing import pack_documents
 from flatloom.llm.sampling import held_out
 from flatloom.llm.secret_ledger import find_secrets
@@ -92,3 +93,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups all documents that share nine tenths of their three-word shingles, directly or through others."""
     return similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links all embeddings of equal label with a cosine of 0.98 or more."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))
