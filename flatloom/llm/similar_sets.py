@@ -97,8 +97,17 @@ def similar_documents(docs: DataFrame, *, percent: int = 90, shingle_words: int
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column("text")):
+                hashes, bounds = shingle_sets(part, shingle_words)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(part.first, len(bounds) - 1), pa.array(np.diff(bounds), pa.int64()),
+                    pa.array(sequence_hashes(hashes, bounds[:-1], bounds[1:]).view(np.int64))],
+                    ["doc_id", "n_shingles", "set_id"])
+
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document with the keys of its fragments; copies within a task need theirs only once."""
+        """The keys of each set's fragments; copies within a task need theirs only once."""
         classes, seen = SizeClasses(percent, 1 << 16), set()
         for batch in batches:
             for part in text_slices(batch.column("text")):
@@ -116,17 +125,13 @@ def similar_documents(docs: DataFrame, *, percent: int = 90, shingle_words: int
                     c = classes.of(size)
                     keys.append(b"".join(fragment_keys(own, k, classes.n_fragments[k], classes.n_fragments[k] - 1).tobytes()
                                          for k in (c, c + 1)))
-                flat = np.frombuffer(b"".join(keys), np.int64)
-                ends = np.cumsum([0, *(len(k) // 8 for k in keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(part.first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(ids),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc_id", "n_shingles", "set_id", "keys"])
+                    pa.array(np.frombuffer(b"".join(keys), np.int64)),
+                    pa.array(np.repeat(ids, [len(k) // 8 for k in keys]))], ["key", "set_id"])
 
-    found = stored(texts.mapInArrow(fragments, "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>"),
-                   "fragments")
-    sets = found.select("doc_id", "n_shingles", "set_id")
+    sets = stored(texts.mapInArrow(numbered, "doc_id bigint, n_shingles bigint, set_id bigint"), "set-ids")
     by_key = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shared = (found.select("set_id", F.explode("keys").alias("key")).withColumn("first", F.first("set_id").over(by_key))
+    shared = (texts.mapInArrow(fragments, "key bigint, set_id bigint").withColumn("first", F.first("set_id").over(by_key))
               .filter("first != set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")))
     groups = components(shared).withColumnsRenamed({"node": "set_id", "component": "group"})
     chosen = (sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, "set_id")
