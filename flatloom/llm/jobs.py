@@ -15,6 +15,7 @@ from flatloom.llm.contamination import find_contamination
 from flatloom.llm.language_codes import add_language, train_languages
 from flatloom.llm.near_vectors import near_vectors
 from flatloom.llm.packing import pack_documents
+from flatloom.llm.repeated_bytes import remove_repeated_bytes
 from flatloom.llm.repeated_windows import remove_repeated_windows
 from flatloom.llm.sampling import held_out
 from flatloom.llm.secret_ledger import find_secrets
@@ -105,3 +106,9 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """Removes from all documents the words of every passage of 35 words or more that occurs more than once."""
     return remove_repeated_windows(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes from all documents the bytes of strings of 50 bytes or more that an earlier document holds."""
+    return remove_repeated_bytes(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -43,6 +43,11 @@ def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(values) + 1)[starts])
 
 
+def byte_values(octets: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit value for each byte, to hash sequences of them."""
+    return _BYTE_VALUES[octets]
+
+
 @dataclass
 class Texts:
     """Some whole texts: row `first + i` of the column is `octets[offsets[i]:offsets[i + 1]]`."""
@@ -56,7 +61,7 @@ def text_slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[Texts]:
     """Consecutive texts of a column, so many at a time that they hold `max_bytes` or are one text; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column, "").cast(pa.large_binary())
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1]
     octets = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
@@ -88,5 +93,5 @@ def words_of(texts: Texts, lower: bool = False) -> Words:
     joined = np.unique(edges[(inside[edges - 1] == 1) & (inside[edges] == 1)]) if len(edges) else edges
     if len(joined):  # a text may begin right after the last word of the one before
         starts, ends = np.sort(np.append(starts, joined)), np.sort(np.append(ends, joined))
-    values = _BYTE_VALUES[_LOWER[octets] if lower else octets]
+    values = byte_values(_LOWER[octets] if lower else octets)
     return Words(starts, ends, sequence_hashes(values, starts, ends), np.searchsorted(starts, texts.offsets))
