@@ -90,8 +90,9 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes:
                 if not len(own.flatten()):
                     continue
                 text, first, size, key = packed_windows(_bytes_of(part), window, minimiser_bytes)
-                wanted = np.unique(own.flatten().to_numpy())
-                kept = np.flatnonzero(np.isin(key, wanted))
+                owner = np.repeat(np.arange(len(own)), own.value_lengths().fill_null(0).to_numpy())
+                wanted = own.flatten().to_numpy() ^ (owner << 40)  # of this very text
+                kept = np.flatnonzero(np.isin(key ^ (text << 40), wanted))
                 starts = part.offsets[text[kept]] + first[kept]
                 octets = part.octets.tobytes()
                 cut = [octets[a:b] for a, b in zip(starts.tolist(), (starts + size[kept] + window - 1).tolist())]

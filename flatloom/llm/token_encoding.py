@@ -14,13 +14,26 @@ from tokenizers import Tokenizer
 
 #: Neighbours among which a full stop, a comma or a line break may belong to a longer piece.
 _UNSAFE = re.compile(r"\s[\s.,]|[.,][^\w\s]|[^\w\s][.,]|_[.,]|[.,]_|\0")
+#: The same for Latin-1 texts, on one letter per character: space, stop or comma, other mark, null, or else a word's.
+_UNSAFE_SHAPES = (b"ss", b"sp", b"pp", b"px", b"xp", b"0")
+_SHAPES = bytes(
+    ord("0" if not i else "s" if chr(i).isspace() else "p" if chr(i) in ".," else "a" if chr(i).isalnum() else "x")
+    for i in range(256))
 _BEFORE_SPACED_WORD = re.compile(r"(?= \S)")
 _LONGEST_REMEMBERED = 64
 
 
+def _unsafe(text: str) -> bool:
+    try:
+        shape = text.encode("latin-1").translate(_SHAPES)
+    except UnicodeEncodeError:
+        return bool(_UNSAFE.search(text))
+    return any(s in shape for s in _UNSAFE_SHAPES)
+
+
 def split_pieces(text: str) -> list[str]:
     """Cuts a text into parts that the byte-level split would never join."""
-    if _UNSAFE.search(text):
+    if _unsafe(text):
         return _BEFORE_SPACED_WORD.split(text)
     marked = text.replace(" ", "\0 ").replace(",", "\0,\0").replace(".", "\0.\0").replace("\n", "\0\n\0")
     return marked.split("\0")
