@@ -56,7 +56,11 @@ class SizeClasses:
         return int(np.searchsorted(self.firsts, size, "right")) - 1
 
 
-def fragment_keys(hashes: np.ndarray, class_number: int, n_fragments: int, difference: int) -> np.ndarray:
+#: Sets cut into so many fragments have enough of any size; see `similar_documents`.
+_MANY_FRAGMENTS = 24
+
+
+def fragment_keys(hashes: np.ndarray, class_number: int, n_fragments: int, difference: int, least: int = 1) -> np.ndarray:
     """A key for each fragment of a set; equal keys mean equal fragments of one class.
 
     Empty fragments get a key only in a set with no more than `difference` filled ones: only then can two similar
@@ -66,7 +70,10 @@ def fragment_keys(hashes: np.ndarray, class_number: int, n_fragments: int, diffe
     starts = np.flatnonzero(np.diff(number, prepend=np.uint64(n_fragments)))
     keys = np.add.reduceat(mixed(hashes), starts)
     filled = number[starts]
-    if len(starts) <= difference:
+    if n_fragments >= _MANY_FRAGMENTS and least > 1:
+        full = np.diff(np.append(starts, len(hashes))) >= least
+        keys, filled = keys[full], filled[full]
+    elif len(starts) <= difference:
         empty = np.setdiff1d(np.arange(n_fragments, dtype=np.uint64), filled)
         keys, filled = np.append(keys, np.zeros(len(empty), np.uint64)), np.append(filled, empty)
     return mixed(keys + mixed(filled + np.uint64(class_number << 32)))
@@ -88,12 +95,17 @@ def count_overlaps(a: list[np.ndarray], b: list[np.ndarray], width: int = 16_384
 
 
 def similar_documents(docs: DataFrame, *, percent: int = 90, shingle_words: int = 3, id_col: str = "doc_id",
-                      text_col: str = "text", block: int = 256) -> DataFrame:
+                      text_col: str = "text", block: int = 256, least_fragment: int = 1) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
 
     Documents link when their sets share `percent` or more of all their n-grams. Equal sets are compared once. Null
     and empty texts, and texts without words, have no n-grams and link with nothing. Rows with equal ids and texts
     stay separate rows of one component.
+
+    The result is exact with `least_fragment` 1. At 80 percent fragments hold four or five n-grams on average, and many
+    unrelated documents share one that holds nothing but a common phrase. There, `least_fragment` 4 compares only
+    documents that share a fragment of four n-grams or more. Of two similar documents of 100 words or more about a
+    quarter of all fragments are equal and as large, so it overlooks about one in a thousand pairs just at the limit.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
@@ -123,7 +135,8 @@ def similar_documents(docs: DataFrame, *, percent: int = 90, shingle_words: int
                     if size >= classes.firsts[-2]:
                         classes = SizeClasses(percent, 2 * int(size))
                     c = classes.of(size)
-                    keys.append(b"".join(fragment_keys(own, k, classes.n_fragments[k], classes.n_fragments[k] - 1).tobytes()
+                    keys.append(b"".join(fragment_keys(own, k, classes.n_fragments[k], classes.n_fragments[k] - 1,
+                                                       least_fragment).tobytes()
                                          for k in (c, c + 1)))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.frombuffer(b"".join(keys), np.int64)),
@@ -147,7 +160,7 @@ def similar_documents(docs: DataFrame, *, percent: int = 90, shingle_words: int
                     pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
                     ["set_id", "group", "hashes"])
 
-    members = stored(texts.join(chosen, "doc_id").dropDuplicates(["set_id"]).select("set_id", "group", "text")
+    members = stored(texts.join(chosen, "doc_id").select("set_id", "group", "text")
                      .mapInArrow(packed, "set_id bigint, group bigint, hashes binary"), "sets")
 
     def links(table: pa.Table) -> pa.Table:

@@ -133,19 +133,19 @@ def test_repeated_bytes(docs, texts):
         assert r.kept == bytes(b for i, b in enumerate(octets) if i not in gone)
 
 
-@pytest.mark.parametrize("percent, size, block", [(90, 3, 256), (80, 5, 3)])
-def test_similar_documents(docs, texts, percent, size, block):
+@pytest.mark.parametrize("percent, size, block, least", [(90, 3, 256, 1), (80, 5, 3, 1), (80, 5, 256, 4)])
+def test_similar_documents(docs, texts, percent, size, block, least):
     """A tiny block size makes groups span several comparisons."""
     words = {i: WORD.findall(t.translate(LOWER)) for i, t in texts.items()}
     sets = {i: {tuple(w[k: k + size]) for k in range(max(1, len(w) - size + 1))} if w else set() for i, w in words.items()}
-    least = {i: i for i in sets}
+    first = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    least[a] = least[b] = min(least[a], least[b])
-    found = similar_documents(docs, percent=percent, shingle_words=size, block=block).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), least[i]) for i, s in sets.items()}
+                    first[a] = first[b] = min(first[a], first[b])
+    found = similar_documents(docs, percent=percent, shingle_words=size, block=block, least_fragment=least).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), first[i]) for i, s in sets.items()}
 
 
 def test_contamination(spark, docs, texts):
