@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document of smallest id of each group that shares four fifths of its five-word shingles."""
-    groups = similar_documents(docs, percent=80, shingle_words=5)
+    groups = similar_documents(docs, percent=80, shingle_words=5, least_fragment=4)
     return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
