@@ -22,7 +22,7 @@ from flatloom.plans.options import FlattenOptions
 from flatloom.session import ensure_checkpoint_dir, work_path
 from flatloom.sources import ingest
 from flatloom.sources.captures import (
-    avro_capture_scan, classify_bodies, explode_messages, messages, read_capture_table, spread_small_scan,
+    avro_capture_scan, classify_bodies, explode_messages, messages, read_capture_table,
     write_capture_files,
 )
 from flatloom.sources.message_schema import BODY_SCHEMA, KEY_SCHEMA
@@ -159,7 +159,7 @@ def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = work_path(spark, "ingest")
     write_capture_files(captures(spark, tables_dir), f"{root}/landing")
-    landed = spread_small_scan(spark, avro_capture_scan(spark, f"{root}/landing"))
+    landed = avro_capture_scan(spark, f"{root}/landing")
     result = ingest.ingest(spark, landed.drop("partition", "year", "month", "day"), f"{root}/out")
     return result.status
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from flatloom.functions.columns import (
     ROW_PREFIX, SEAT_AVAILABLE, STATUS_DESCRIPTIONS, annotation_label, first_element,
-    or_empty, price_decimal, seat_type_code, valid_price,
+    or_empty, price_decimal, seat_type_code,
 )
 from flatloom.plans.legs import ROW_KEY, leg_frame, unique_passengers
 from flatloom.plans.seats import seat_maps, seats_of_maps
 
+PLAIN_PRICE = r"^[0-9]+(\.[0-9]{1,2})?$"
 PRICE_FIELDS = ["price", "displayPrice", "displayTotal", "salePrice"]
 
 
@@ -152,7 +153,7 @@ def price_text_audit(chosen: DataFrame) -> DataFrame:
     return long.groupBy("field", "currency").agg(
         F.count(v).alias("values"),
         F.count_if(v == "").alias("empty"),
-        F.count_if((v != "") & ~valid_price(v)).alias("invalid"),
+        F.count_if((v != "") & ~v.rlike(PLAIN_PRICE)).alias("invalid"),
         F.count_if(v.isNull()).alias("missing"),
     )
 

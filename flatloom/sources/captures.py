@@ -32,20 +32,7 @@ STATUS_CORRUPT = "corrupt"
 
 def read_capture_table(spark: SparkSession, path: str) -> DataFrame:
     """Reads a capture table stored as Parquet (one row per captured event)."""
-    return spread_small_scan(spark, spark.read.parquet(path))
-
-
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spreads a scan with fewer splits than the cluster has cores over all cores.
-
-    Parsing bodies dominates every job, and a small input stored in one or two
-    row groups would otherwise be parsed by one or two tasks. A large input has
-    far more splits than cores and is returned as it is, with no shuffle.
-    """
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return spark.read.parquet(path)
 
 
 def avro_capture_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -101,24 +88,37 @@ def body_decode(df: DataFrame, body: str = "body") -> DataFrame:
     })
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NUMBER_VALUE = r'(?<!\\)("value\.numberValue"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
+def _one_json_value(text: Column) -> Column:
+    """Whether a text holds exactly one valid JSON value, with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def classify_bodies(captures: DataFrame, body: str = "body", schema: T.DataType = BODY_SCHEMA) -> DataFrame:
     """Adds the parsed messages of each body and the body's status.
 
     ``status`` is ``missing`` for a null or zero-byte body; ``ok`` for valid UTF-8
-    holding one JSON object or an array of only objects; ``corrupt`` otherwise.
+    holding one JSON object or an array of only objects; ``corrupt`` otherwise, as
+    with text after the value, single quotes or a null among the messages.
     Unknown keys never make a body corrupt, and a declared key holding the wrong
     JSON kind reads as null. ``_msgs`` holds the parsed messages of ok bodies,
     read with ``schema`` (the full message, or only what a job needs; any schema
     that is an array of structs gives the same status).
     """
     text = body_text(body)
+    # Quoted, attribute numbers keep their text as written.
+    quoted = F.regexp_replace(text, _NUMBER_VALUE, '$1"$2"')
     parsed = captures.select(
-        "*", F.inline_outer(F.array(F.struct(F.from_json(text, schema).alias("_msgs"))))
+        "*", F.inline_outer(F.array(F.struct(F.from_json(quoted, schema, _STRICT_JSON).alias("_msgs"))))
     )
     b = F.col(body)
     status = (
         F.when(b.isNull() | (F.octet_length(b) == 0), F.lit(STATUS_MISSING))
-        .when(F.is_valid_utf8(text) & F.col("_msgs").isNotNull(), F.lit(STATUS_OK))
+        .when(F.is_valid_utf8(text) & F.col("_msgs").isNotNull() & ~F.exists("_msgs", lambda m: m.isNull())
+              & _one_json_value(text), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_CORRUPT))
     )
     return parsed.withColumns({
