@@ -59,9 +59,12 @@ def write_stage_counts(counts: DataFrame, path: str) -> None:
 
 
 def reprocess_day(spark: SparkSession, flat: DataFrame, path: str, day: date, codes: list[str]) -> None:
-    """Replaces one day of the stored table with freshly computed rows of that day."""
+    """Replaces one day of the stored table with freshly computed rows of that day, even if there are none."""
     rows = flat.filter(F.col(PARTITION) == F.lit(day))
     validate_columns(rows, flat_table_columns(codes))
+    if rows.isEmpty():  # a dynamic overwrite leaves days alone that it has no rows for
+        empty_partitions(spark, path, flat.schema, [day])
+        return
     replace_partitions(rows, path, [PARTITION])
 
 

@@ -437,7 +437,7 @@ def price_text(rows):
                     d[0] += 1
                     if v == "":
                         d[1] += 1
-                    elif not valid_price(v):
+                    elif not re.fullmatch(r"[0-9]+([.][0-9]{1,2})?", v):
                         d[2] += 1
     return sorted(((f, c, *v) for (f, c), v in per.items()), key=str)
 

@@ -69,6 +69,9 @@ def test_reprocess_replaces_one_day_only(spark):
     tables.reprocess_day(spark, flat, path, day, codes)
     after = {r["capture_day"]: r["count"] for r in spark.read.parquet(path).groupBy("capture_day").count().collect()}
     assert after == before
+    tables.reprocess_day(spark, flat.filter(F.col("capture_day") != F.lit(day)), path, day, codes)
+    left = {r["capture_day"]: r["count"] for r in spark.read.parquet(path).groupBy("capture_day").count().collect()}
+    assert left == {d: n for d, n in before.items() if d != day}
 
 
 def test_merge_equals_a_full_rebuild_and_is_idempotent(spark):
