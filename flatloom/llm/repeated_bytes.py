@@ -1,8 +1,9 @@
 """Removes byte strings that an earlier document already holds, judged by windows of consecutive bytes.
 
-Every window belongs to the bucket of its minimiser, the smallest hash of the short strings inside it. First only
-(minimiser, document) pairs are shuffled, to find minimisers that several documents share. Then the strings around
-those travel to their buckets in document order, where sorted windows show which document had each of them first.
+Every window belongs to the bucket of its minimiser, the smallest hash of the short strings inside it. Consecutive windows
+with one minimiser form a run. First only hashes of runs are shuffled: a run that an earlier document holds unchanged is
+removed at once. Where runs of one minimiser differ, as at the edges of a repeated passage, one copy of each travels to
+its bucket as a string, and sorted windows show which document had each of them first.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from flatloom.llm.repeated_windows import packed_windows
 from flatloom.llm.text_hashes import Texts, Words, byte_values, sequence_hashes, text_slices
 
 _CHUNK_BYTES = 4 << 20
+_SIZE_BITS = 6  # a run's first byte and its number of windows share one long
+_SIZE_MASK = (1 << _SIZE_BITS) - 1
 
 
 def _bytes_of(texts: Texts) -> Words:
@@ -25,6 +28,14 @@ def _bytes_of(texts: Texts) -> Words:
     return Words(places, places + 1, byte_values(texts.octets), texts.offsets)
 
 
+def _listed(lists: pa.Array, part: Texts) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The entries that some texts have in a column of lists: the text of each, and its value or its fields."""
+    own = lists.slice(part.first, len(part.offsets) - 1)
+    text = np.repeat(np.arange(len(own)), own.value_lengths().fill_null(0).to_numpy())
+    flat = own.flatten()
+    return text, [c.to_numpy() for c in (flat.flatten() if pa.types.is_struct(flat.type) else [flat])]
+
+
 class _FirstHolders:
     """Says which windows an earlier document had, for strings that come sorted by minimiser and document."""
 
@@ -62,43 +73,47 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept (binary).
 
     A byte goes if any window of `window` bytes around it also starts in a document with a smaller id. Null and empty
-    texts have no bytes; texts shorter than a window stay whole. Rows with equal ids never remove each other's bytes.
+    texts have no bytes; texts shorter than a window stay whole. Rows with equal ids must be equal; they never remove
+    each other's bytes.
     """
     most = window - minimiser_bytes + 1
     if not 1 <= most <= 63:
         raise ValueError("a minimiser must be shorter than its window, by 62 bytes at most")  # marks share one long
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
-    def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for part in text_slices(batch.column("text")):
-                text, _, _, key = packed_windows(_bytes_of(part), window, minimiser_bytes)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[part.first + text])], ["key", "doc_id"])
-
-    by_key = Window.partitionBy("key").orderBy("doc_id")
-    others = (F.first("doc_id").over(by_key) != F.col("doc_id")) | (F.lead("doc_id").over(by_key) != F.col("doc_id"))
-    # Of a first holder's rows only the last is followed by another document; one is enough to keep its key.
-    shared = (texts.mapInArrow(minimisers, "key bigint, doc_id bigint").withColumn("others", others).filter("others")
-              .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+                octets = _bytes_of(part)
+                text, first, size, key = packed_windows(octets, window, minimiser_bytes)
+                starts = part.offsets[text] + first
+                whole = sequence_hashes(octets.hashes, starts, starts + size + window - 1).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array(whole), pa.array(ids[part.first + text]), pa.array(first << _SIZE_BITS | size)],
+                    ["key", "whole", "doc_id", "place"])
+
+    same_key, same_run = Window.partitionBy("key"), Window.partitionBy("key", "whole").orderBy("doc_id")
+    differ = [F.min(c).over(same_key) != F.max(c).over(same_key) for c in ("whole", "doc_id")]
+    shared = (texts.mapInArrow(runs, "key bigint, whole bigint, doc_id bigint, place bigint").repartition("key")
+              .withColumn("held", F.first("doc_id").over(same_run) < F.col("doc_id"))
+              .withColumn("unclear", differ[0] & differ[1] & ~F.col("held")).filter("held or unclear")
+              .groupBy("doc_id").agg(F.collect_set(F.when(F.col("held"), F.col("place"))).alias("held"),
+                                     F.collect_set(F.when(F.col("unclear"), F.struct("place", "key"))).alias("unclear")))
+    # Both uses below read all columns, so that Spark shuffles texts and runs once for the two of them.
+    found = texts.join(shared, "doc_id", "left")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = batch.column("doc_id").to_numpy(), batch.column("keys")
+            ids = batch.column("doc_id").to_numpy()
             for part in text_slices(batch.column("text")):
-                own = keys.slice(part.first, len(part.offsets) - 1)
-                if not len(own.flatten()):
-                    continue
-                text, first, size, key = packed_windows(_bytes_of(part), window, minimiser_bytes)
-                owner = np.repeat(np.arange(len(own)), own.value_lengths().fill_null(0).to_numpy())
-                wanted = own.flatten().to_numpy() ^ (owner << 40)  # of this very text
-                kept = np.flatnonzero(np.isin(key ^ (text << 40), wanted))
-                starts = part.offsets[text[kept]] + first[kept]
-                octets = part.octets.tobytes()
-                cut = [octets[a:b] for a, b in zip(starts.tolist(), (starts + size[kept] + window - 1).tolist())]
+                text, (place, key) = _listed(batch.column("unclear"), part)
+                first, size = place >> _SIZE_BITS, place & _SIZE_MASK
+                starts, octets = part.offsets[text] + first, part.octets.tobytes()
+                cut = [octets[a:b] for a, b in zip(starts.tolist(), (starts + size + window - 1).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[kept]), pa.array(ids[part.first + text[kept]]), pa.array(first[kept]),
-                     pa.array(cut, pa.binary())], ["key", "doc_id", "first", "string"])
+                    [pa.array(key), pa.array(ids[part.first + text]), pa.array(first), pa.array(cut, pa.binary())],
+                    ["key", "doc_id", "first", "string"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = _FirstHolders(window)
@@ -112,9 +127,7 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc[hit]), rows.column("first").take(pa.array(hit)), pa.array(found[hit])], ["doc_id", "first", "marks"])
 
-    # Both joins keep all texts, so that Spark shuffles these once for the two of them.
-    marks = (texts.join(shared, "doc_id", "left")
-             .mapInArrow(strings, "key bigint, doc_id bigint, first bigint, string binary")
+    marks = (found.mapInArrow(strings, "key bigint, doc_id bigint, first bigint, string binary")
              .repartition("key").sortWithinPartitions("key", "doc_id")
              .mapInArrow(mark, "doc_id bigint, first bigint, marks bigint")
              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "marks")).alias("runs")))
@@ -123,13 +136,14 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes:
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 n_texts = len(part.offsets) - 1
-                own = batch.column("runs").slice(part.first, n_texts)
-                text = np.repeat(np.arange(n_texts), own.value_lengths().fill_null(0).to_numpy())
-                first, marks = (own.flatten().field(i).to_numpy() for i in range(2))
+                text, (first, marks) = _listed(batch.column("runs"), part)
                 run, place = np.nonzero((marks[:, None] >> np.arange(most)) & 1)
                 starts = part.offsets[text[run]] + first[run] + place
-                steps = np.bincount(starts, minlength=len(part.octets) + 1) - np.bincount(
-                    starts + window, minlength=len(part.octets) + 1)
+                text, (held,) = _listed(batch.column("held"), part)
+                held_starts = part.offsets[text] + (held >> _SIZE_BITS)
+                ends = np.append(starts + window, held_starts + (held & _SIZE_MASK) + window - 1)
+                steps = np.bincount(np.append(starts, held_starts), minlength=len(part.octets) + 1) - np.bincount(
+                    ends, minlength=len(part.octets) + 1)
                 removed = np.cumsum(steps)[:-1] > 0
                 begins = removed.copy()
                 begins[1:] &= ~removed[:-1]
@@ -143,5 +157,5 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes:
                      pa.array([left[a:b] for a, b in zip(ends, ends[1:])], pa.binary())],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(marks, "doc_id", "left").mapInArrow(
+    return found.join(marks, "doc_id", "left").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
