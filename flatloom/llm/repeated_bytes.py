@@ -68,7 +68,7 @@ class _FirstHolders:
         return found
 
 
-def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes: int = 12, id_col: str = "doc_id",
+def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes: int = 16, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept (binary).
 
