@@ -1,8 +1,8 @@
 """Removes byte strings that an earlier document already holds, judged by windows of consecutive bytes.
 
 Every window belongs to the bucket of its minimiser, the smallest hash of the short strings inside it. Consecutive windows
-with one minimiser form a run. First only hashes of runs are shuffled: a run that an earlier document holds unchanged is
-removed at once. Where runs of one minimiser differ, as at the edges of a repeated passage, one copy of each travels to
+with one minimiser form a run. Exact copies of an earlier document go first and take no further part. Then only hashes of
+runs are shuffled: a run that an earlier document holds unchanged is removed at once. Where runs of one minimiser differ, as at the edges of a repeated passage, one copy of each travels to
 its bucket as a string, and sorted windows show which document had each of them first.
 """
 
@@ -28,12 +28,10 @@ def _bytes_of(texts: Texts) -> Words:
     return Words(places, places + 1, byte_values(texts.octets), texts.offsets)
 
 
-def _listed(lists: pa.Array, part: Texts) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The entries that some texts have in a column of lists: the text of each, and its value or its fields."""
+def _listed(lists: pa.Array, part: Texts) -> tuple[np.ndarray, pa.Array]:
+    """The entries that some texts have in a column of lists, and the text of each."""
     own = lists.slice(part.first, len(part.offsets) - 1)
-    text = np.repeat(np.arange(len(own)), own.value_lengths().fill_null(0).to_numpy())
-    flat = own.flatten()
-    return text, [c.to_numpy() for c in (flat.flatten() if pa.types.is_struct(flat.type) else [flat])]
+    return np.repeat(np.arange(len(own)), own.value_lengths().fill_null(0).to_numpy()), own.flatten()
 
 
 class _FirstHolders:
@@ -81,6 +79,12 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes:
         raise ValueError("a minimiser must be shorter than its window, by 62 bytes at most")  # marks share one long
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
+    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+    copies = (digests.join(originals.filter("original < last"), "digest").filter("original < doc_id")
+              .groupBy("doc_id").agg(F.lit(True).alias("is_copy")))
+    known = texts.join(copies, "doc_id", "left")
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
@@ -95,21 +99,27 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes:
 
     same_key, same_run = Window.partitionBy("key"), Window.partitionBy("key", "whole").orderBy("doc_id")
     differ = [F.min(c).over(same_key) != F.max(c).over(same_key) for c in ("whole", "doc_id")]
-    shared = (texts.mapInArrow(runs, "key bigint, whole bigint, doc_id bigint, place bigint").repartition("key")
+    shared = (known.filter("is_copy is null")
+              .mapInArrow(runs, "key bigint, whole bigint, doc_id bigint, place bigint").repartition("key")
               .withColumn("held", F.first("doc_id").over(same_run) < F.col("doc_id"))
               .withColumn("unclear", differ[0] & differ[1] & ~F.col("held")).filter("held or unclear")
               .groupBy("doc_id").agg(F.collect_set(F.when(F.col("held"), F.col("place"))).alias("held"),
-                                     F.collect_set(F.when(F.col("unclear"), F.struct("place", "key"))).alias("unclear")))
-    # Both uses below read all columns, so that Spark shuffles texts and runs once for the two of them.
-    found = texts.join(shared, "doc_id", "left")
+                                     F.collect_set(F.when(F.col("unclear"), F.col("place"))).alias("unclear")))
+    # All uses read all columns, so that Spark shuffles texts and runs once for all of them.
+    found = known.join(shared, "doc_id", "left")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for part in text_slices(batch.column("text")):
-                text, (place, key) = _listed(batch.column("unclear"), part)
+                text, place = _listed(batch.column("unclear"), part)
+                if not len(text):
+                    continue
+                place = place.to_numpy()
                 first, size = place >> _SIZE_BITS, place & _SIZE_MASK
                 starts, octets = part.offsets[text] + first, part.octets.tobytes()
+                all_text, all_first, _, keys = packed_windows(_bytes_of(part), window, minimiser_bytes)
+                key = keys[np.searchsorted(part.offsets[all_text] + all_first, starts)]  # cheaper than shuffling keys
                 cut = [octets[a:b] for a, b in zip(starts.tolist(), (starts + size + window - 1).tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key), pa.array(ids[part.first + text]), pa.array(first), pa.array(cut, pa.binary())],
@@ -136,14 +146,18 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, minimiser_bytes:
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 n_texts = len(part.offsets) - 1
-                text, (first, marks) = _listed(batch.column("runs"), part)
+                text, runs = _listed(batch.column("runs"), part)
+                first, marks = (runs.field(i).to_numpy() for i in range(2))
                 run, place = np.nonzero((marks[:, None] >> np.arange(most)) & 1)
                 starts = part.offsets[text[run]] + first[run] + place
-                text, (held,) = _listed(batch.column("held"), part)
+                text, held = _listed(batch.column("held"), part)
+                held = held.to_numpy()
                 held_starts = part.offsets[text] + (held >> _SIZE_BITS)
-                ends = np.append(starts + window, held_starts + (held & _SIZE_MASK) + window - 1)
-                steps = np.bincount(np.append(starts, held_starts), minlength=len(part.octets) + 1) - np.bincount(
-                    ends, minlength=len(part.octets) + 1)
+                is_copy = batch.column("is_copy").slice(part.first, n_texts).is_valid().to_numpy(zero_copy_only=False)
+                copy = np.flatnonzero(is_copy & (np.diff(part.offsets) >= window))
+                begun = np.concatenate([starts, held_starts, part.offsets[copy]])
+                ended = np.concatenate([starts + window, held_starts + (held & _SIZE_MASK) + window - 1, part.offsets[copy + 1]])
+                steps = np.bincount(begun, minlength=len(part.octets) + 1) - np.bincount(ended, minlength=len(part.octets) + 1)
                 removed = np.cumsum(steps)[:-1] > 0
                 begins = removed.copy()
                 begins[1:] &= ~removed[:-1]
