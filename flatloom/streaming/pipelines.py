@@ -132,19 +132,18 @@ class QuarantinePipeline:
         return _write_stream(stream, self.process, checkpoint, available_now)
 
 
-def hourly_offer_counts(stream: DataFrame, copy_horizon: str = "1 hour") -> DataFrame:
+def hourly_offer_counts(stream: DataFrame) -> DataFrame:
     """Distinct ok events per enqueue hour and point of sale, as a stateful streaming aggregate.
 
-    Copies of an event share its landing time, so a short watermark on
-    ``landed_at`` bounds the state that removes them. The hourly windows keep
-    their state without eviction so an event however late still updates its hour.
+    The ids of all events and the counts of all hours stay in the state, so an
+    event still updates its hour, and a copy is still recognised, however late.
     """
     classified = classify_bodies(stream)
     ok = classified.filter(F.col("status") == STATUS_OK).select(
-        "event_id", "enqueued_at", "landed_at",
+        "event_id", "enqueued_at",
         F.get(F.col("_msgs"), 0).getField("request.criteria.merchandisingPos").alias("merchandising_pos"),
     )
-    unique = ok.withWatermark("landed_at", copy_horizon).dropDuplicatesWithinWatermark(["event_id"])
+    unique = ok.dropDuplicates(["event_id"])
     return unique.groupBy(F.window("enqueued_at", "1 hour").alias("w"), "merchandising_pos").agg(
         F.count("*").alias("events")
     ).select(F.col("w.start").alias("window_start"), "merchandising_pos", "events")
@@ -277,14 +276,16 @@ def offer_events(stream: DataFrame) -> DataFrame:
 
 
 def selection_offer_pairs(selections: DataFrame, offers: DataFrame, window: str = "3 days",
-                          offer_delay: str = "30 days", selection_delay: str = "30 days") -> DataFrame:
+                          offer_delay: str | None = None, selection_delay: str | None = None) -> DataFrame:
     """Stream-stream join of sales with the offers seen up to ``window`` before them.
 
-    Both sides carry watermarks, so Spark evicts join state once no future row can
-    match: the state is bounded by the window plus each side's allowed delay.
+    No pair is lost, however late either row arrives, because the state keeps all
+    rows. Setting both delays bounds the state, at the price of rows later than that.
     """
-    sales = selections.select("selection_id", "transaction_id", "selected_at").withWatermark("selected_at", selection_delay)
-    seen = offers.withWatermark("offer_enqueued_at", offer_delay)
+    sales, seen = selections.select("selection_id", "transaction_id", "selected_at"), offers
+    if offer_delay and selection_delay:
+        sales = sales.withWatermark("selected_at", selection_delay)
+        seen = seen.withWatermark("offer_enqueued_at", offer_delay)
     cond = (
         (F.col("transaction_id") == F.col("offer_transaction_id"))
         & (F.col("offer_enqueued_at") <= F.col("selected_at"))

@@ -53,3 +53,17 @@ def test_first_arrival_ingest_is_independent_of_batches_and_restarts(spark):
         assert got == want
         quarantined = pipe.quarantine.rows(spark)
         assert quarantined.count() == quarantined.select("event_id").distinct().count()
+
+
+def test_hourly_counts_keep_events_that_land_late(spark, tmp_path):
+    """The newer half lands first, then the older half, then copies of all events."""
+    captures = spark.read.parquet(f"{tables_dir('sf0.001')}/captures.parquet")
+    middle = captures.select(F.percentile_approx(F.unix_micros("landed_at"), 0.5)).first()[0]
+    newer = F.unix_micros("landed_at") > middle
+    sink = pipelines.UpdatedWindowsSink(f"{tmp_path}/out", ["window_start", "merchandising_pos"])
+    for part in (captures.filter(newer), captures.filter(~newer), captures):
+        part.write.mode("append").parquet(f"{tmp_path}/landing")
+        stream = pipelines.capture_stream(spark, f"{tmp_path}/landing", captures.schema, 1000)
+        pipelines.run_available(pipelines.start_hourly_offer_counts(stream, sink, f"{tmp_path}/checkpoint"))
+    events = classify_bodies(captures).filter("status = 'ok'").select("event_id").distinct().count()
+    assert sink.latest(spark).agg(F.sum("events")).first()[0] == events
