@@ -1,4 +1,4 @@
-"""Keyed operators: checked broadcast, deduplication, list pivots and joins.
+"""Keyed operators: deduplication, list pivots and joins.
 
 These are schema-independent building blocks. The flattening plans mostly avoid
 joins altogether (all rows of a transaction derive from one message); these
@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 MAX_PIVOT_VALUES = 10_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Marks ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows); a larger
-    table is returned unmarked so the planner falls back to a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def dedupe_by_key(df: DataFrame, key: list[str], order_by: list[Column | str]) -> DataFrame:
     """One row per key: the one with the smallest ``order_by`` value.
 

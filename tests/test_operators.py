@@ -29,13 +29,6 @@ def test_dedupe_by_key_with_a_hot_key(spark):
     assert got == {"hot": "v0", "cold": "y", None: "n"}
 
 
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in keyed.broadcast_if_small(small, 100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in keyed.broadcast_if_small(big, 100)._jdf.queryExecution().logical().toString().lower()
-
-
 def test_seat_type_counts_fill_absent_codes_with_zero(spark):
     df = spark.createDataFrame([("k", "AAA", True), ("k", "AAA", False), ("j", "BBB", True)],
                                "k string, code string, avail boolean")
