@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatloom.llm.staging import stored
@@ -42,12 +42,14 @@ def components(edges: DataFrame) -> DataFrame:
     return nodes.union(edges.select("b", "b").distinct())
 
 
-def paired_blocks(members: DataFrame, group_col: str, id_col: str, size: int) -> DataFrame:
+def paired_blocks(members: DataFrame, group_col: str, id_col: str, size: int, weight: Column | None = None) -> DataFrame:
     """Repeats rows so that any two of one group meet in some (group, block_a, block_b), each of about 2 * `size` rows.
 
     `in_a` and `in_b` tell on which side of the comparison a row stands; in a block paired with itself it is both.
+    A row counts as `weight` rows, one if not given.
     """
-    counts = members.groupBy(group_col).agg(F.ceil(F.count("*") / size).cast("int").alias("n_blocks"))
+    total = F.count("*") if weight is None else F.sum(weight)
+    counts = members.groupBy(group_col).agg(F.ceil(total / size).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64(id_col), F.col("n_blocks")).cast("int")
     return (members.join(counts, group_col).withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))

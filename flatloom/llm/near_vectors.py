@@ -1,21 +1,18 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by exact comparison of all vectors of a label.
 
-Each pass gives every vector a string of random hashes, the signs of its projections, and sorts by label and string.
-Vectors that are close agree on long prefixes, so they meet within a bounded window of neighbours, where their cosine is
-checked. Passes use different projections, and the pairs of all passes join into groups. All vectors of a group are then
-compared in blocks, so links between members are complete however large a group is.
+Vectors of one label are dealt into blocks, and any two blocks meet in one task, which computes all their cosines. No
+pair is left out, however many vectors a label has and wherever they point. Work grows with the square of a label's
+distinct vectors, but only link counts and the links that connect something new leave a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatloom.llm.components import components, paired_blocks
+from flatloom.llm.components import components, paired_blocks, spanning_links
 from flatloom.llm.staging import stored
 
 _ROUNDING = 1e-12  # sums of products in another order may differ by this much
@@ -28,37 +25,33 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _window_links(least_cosine: float, window: int):
-    """Compares each row of a sorted partition with the `window` rows before it that have its label and length."""
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: pa.Table | None = None
-        for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                rows = pa.Table.from_batches([batch.slice(start, 2048)])
-                rows = rows if last is None else pa.concat_tables([last, rows])
-                ids, labels = rows.column("rep").to_numpy(), rows.column("label").to_numpy()
-                lengths = np.array([len(v) for v in rows.column("vector").to_pylist()])
-                a, b = [], []
-                for length in np.unique(lengths):
-                    same = np.flatnonzero(lengths == length)
-                    unit = _matrix(rows.column("vector").combine_chunks().take(pa.array(same)))
-                    for gap in range(1, min(window, len(same) - 1) + 1):
-                        near = np.einsum("ij,ij->i", unit[gap:], unit[:-gap]) >= least_cosine - _ROUNDING
-                        near &= labels[same[gap:]] == labels[same[:-gap]]
-                        a.append(ids[same[gap:]][near])
-                        b.append(ids[same[:-gap]][near])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*x, ids[:0]])) for x in (a, b)], ["a", "b"])
-                last = rows.slice(max(0, len(rows) - window))
-
-    return links
+def _near_blocks(unit: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, least_cosine: float, height: int = 256):
+    """Yields (rows, columns, near) for parts of the comparison of `in_a` with `in_b`; what it leaves out is not near.
 
-
-def near_vectors(vectors: DataFrame, *, least_cosine: float = 0.98, passes: int = 8, window: int = 24, bits: int = 48,
-                 id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", block: int = 1024) -> DataFrame:
+    Single precision finds the rows and columns that may hold a near pair, double precision decides on those.
+    """
+    single = unit.astype(np.float32)
+    others = single[in_b].T
+    same_block = len(in_a) == len(in_b) == len(unit)
+    error = (unit.shape[1] + 8) * 2.0**-23  # more than a single-precision sum of so many products can be off
+    for start in range(0, len(in_a), height):
+        rows = in_a[start: start + height]
+        maybe = single[rows] @ others >= least_cosine - error
+        if same_block:  # no vector is its own neighbour
+            maybe[np.arange(len(rows)), start + np.arange(len(rows))] = False
+        rows, columns = rows[maybe.any(1)], in_b[maybe.any(0)]
+        if len(rows):
+            near = unit[rows] @ unit[columns].T >= least_cosine - _ROUNDING
+            yield rows, columns, near & (rows[:, None] != columns[None])
+
+
+def near_vectors(vectors: DataFrame, *, least_cosine: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
+                 label_col: str = "label", block: int = 16_384) -> DataFrame:
     """One row per vector: vec_id, n_links (other vectors linked directly), component_id and kept.
 
     Vectors of equal label link at `least_cosine` or more. Vectors that are null, empty or zero or hold a null or
     non-finite component, and those without a label, link with nothing. Equal vectors are compared once and count each.
+    A task compares two blocks of about `block` vectors; those of more than 64 components count for more.
     """
     value = F.transform(F.col(vector_col), lambda x: x.cast("double") + F.lit(0.0))  # also makes -0.0 equal to 0.0
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
@@ -67,46 +60,33 @@ def near_vectors(vectors: DataFrame, *, least_cosine: float = 0.98, passes: int
     rows = rows.withColumn("same", F.when(F.coalesce(usable, F.lit(False)), F.sha2(F.concat_ws(
         ",", "label", F.col("vector").cast("array<string>")), 256)))
     copies = rows.filter("same is not null").groupBy("same").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
+    narrow = vectors.select(vector_col).schema[0].dataType.simpleString() == "array<float>"  # rows go to many blocks
     distinct = stored(rows.join(copies, "same").filter("vec_id = rep").dropDuplicates(["same"])
-                      .select("rep", "label", "copies", "vector"), "distinct-vectors")
-
-    def signs(number: int):
-        def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lengths = np.array([len(v) for v in batch.column("vector").to_pylist()], int)
-                keys = np.zeros(batch.num_rows, np.int64)
-                for length in np.unique(lengths):
-                    planes = np.random.default_rng([number, length]).standard_normal((length, bits))
-                    same = np.flatnonzero(lengths == length)
-                    keys[same] = (_matrix(batch.column("vector").take(pa.array(same))) @ planes > 0) @ (1 << np.arange(bits)[::-1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), *(batch.column(c) for c in ("rep", "label", "vector"))], ["hashes", "rep", "label", "vector"])
-        return signed
-
-    found = None
-    for number in range(passes):
-        near = (distinct.select("rep", "label", "vector")
-                .mapInArrow(signs(number), "hashes bigint, rep bigint, label bigint, vector array<double>")
-                .repartitionByRange("label", "hashes").sortWithinPartitions("label", "hashes")
-                .mapInArrow(_window_links(least_cosine, window), "a bigint, b bigint"))
-        found = near if found is None else found.union(near)
-    groups = stored(components(found), "vector-groups").withColumnRenamed("node", "rep")
+                      .select("rep", "label", "copies", F.col("vector").cast("array<float>" if narrow else "array<double>")),
+                      "distinct-vectors")
 
     def links(table: pa.Table) -> pa.Table:
+        """The links that each vector has here (a = b, n), and enough links to connect all that are linked (a, b, 0)."""
         ids, copies = table.column("rep").to_numpy(), table.column("copies").to_numpy()
         in_a, in_b = (np.flatnonzero(table.column(c).to_numpy(zero_copy_only=False)) for c in ("in_a", "in_b"))
-        unit = _matrix(table.column("vector").combine_chunks())
-        near = unit[in_a] @ unit[in_b].T >= least_cosine - _ROUNDING
-        near &= ids[in_a][:, None] != ids[in_b][None]
-        counts = np.zeros(len(ids), np.int64)
-        counts[in_a] += near @ copies[in_b]
-        if len(in_a) < len(ids):  # two different blocks: each side gets its links to the other
-            counts[in_b] += near.T @ copies[in_a]
-        return pa.table({"rep": ids, "n": counts})
-
-    members = distinct.join(groups, "rep").select("component", "rep", "copies", "vector")
-    direct = (paired_blocks(members, "component", "rep", block).groupBy("component", "block_a", "block_b")
-              .applyInArrow(links, "rep bigint, n bigint").groupBy("rep").agg(F.sum("n").alias("n")))
+        counts, ends = np.zeros(len(ids), np.int64), [(in_a[:0], in_a[:0])]
+        for rows, columns, near in _near_blocks(_matrix(table.column("vector").combine_chunks()), in_a, in_b, least_cosine):
+            counts[rows] += near @ copies[columns]
+            if len(in_a) < len(ids):  # two different blocks: each side gets its links to the other
+                counts[columns] += near.T @ copies[rows]
+            first, second = np.nonzero(near)
+            ends.append(spanning_links(len(ids), rows[first], columns[second]))
+        first, second = spanning_links(len(ids), *(np.concatenate(e) for e in zip(*ends)))
+        linked = np.flatnonzero(counts)
+        return pa.table({"a": ids[np.append(linked, first)], "b": ids[np.append(linked, second)],
+                         "n": np.append(counts[linked], np.zeros(len(first), np.int64))})
+
+    members = distinct.select(F.struct("label", F.size("vector")).alias("kind"), "rep", "copies", "vector")
+    weight = F.greatest(F.size("vector") / 64, F.lit(1.0))
+    found = stored(paired_blocks(members, "kind", "rep", block, weight).groupBy("kind", "block_a", "block_b")
+                   .applyInArrow(links, "a bigint, b bigint, n bigint"), "vector-links")
+    groups = components(found.select("a", "b")).withColumnRenamed("node", "rep")
+    direct = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
     named = copies.join(direct, "rep", "left").join(groups, "rep", "left").select(
         "same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id"))
     return rows.select("vec_id", "same").join(named, "same", "left").select(

@@ -62,3 +62,21 @@ def test_near_vectors_find_all_links(spark):
     assert all(found[rows[a][0]].component_id == found[rows[b][0]].component_id for a, b in zip(*np.nonzero(near)))
     assert all(found[i].n_links == 0 and found[i].kept for i, _, _ in unlinked)
     assert near_vectors(frame.limit(0)).count() == 0
+
+
+def test_near_vectors_find_isolated_pairs_around_a_common_direction(spark):
+    """One large label whose vectors all point nearly the same way, with pairs that have no other neighbour."""
+    rng = np.random.default_rng(6)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    single = unit(3 * unit(rng.standard_normal(64)) + unit(rng.standard_normal((6000, 64))))
+    vectors = np.concatenate([single, unit(single[:500] + 0.18 * unit(rng.standard_normal((500, 64))))])
+    near = vectors @ vectors.T >= 0.98
+    np.fill_diagonal(near, False)
+    assert near.sum() == 1000  # each planted pair from both sides, and nothing else
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                  "vec_id bigint, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(frame).collect()}
+    assert found == {i: (int(i < 500 or i >= 6000), i - 6000 if i >= 6000 else i) for i in range(len(vectors))}
