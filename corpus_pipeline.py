@@ -20,8 +20,10 @@ from flatloom.llm.toxicity import add_toxicity, train_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents with a toxicity below 0.3, as learned from all labels."""
+    """Keeps documents with a toxicity below 0.3, as learned from all labels; all of them if no document has a label."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model.n_examples:
+        return docs
     return add_toxicity(docs, model, score_col="_toxicity").filter("_toxicity < 0.3").drop("_toxicity")
 
 

@@ -23,11 +23,12 @@ _PAIR, _SKIP = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
 @dataclass
 class ToxicityModel:
-    """Sorted feature hashes with their weights, and the log odds of a text without any of them."""
+    """Sorted feature hashes with their weights, the log odds of a text without any, and how many texts taught them."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    n_examples: int
 
 
 def text_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -109,15 +110,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
         if 0 < truth.sum() < len(truth):  # the sample holds more of one class than all labelled rows do
             bias += np.log(counts[truth == 1].mean()) - np.log(counts[truth == 0].mean())
         yield pa.RecordBatch.from_pylist(
-            [{"features": features.tobytes(), "weights": weights.tobytes(), "bias": float(bias)}])
+            [{"features": features.tobytes(), "weights": weights.tobytes(), "bias": float(bias),
+              "n_examples": len(rows)}])
 
     model = (texts.select("id", "label", "stands_for", "text")
              .mapInArrow(examples, "id bigint, label int, stands_for bigint, features binary")
-             .repartition(1).mapInArrow(fitted, "features binary, weights binary, bias double").first())
+             .repartition(1).mapInArrow(fitted, "features binary, weights binary, bias double, n_examples bigint").first())
     if model is None:
-        return ToxicityModel(np.empty(0, np.uint32), np.empty(0, np.float32), 0.0)
+        return ToxicityModel(np.empty(0, np.uint32), np.empty(0, np.float32), 0.0, 0)
     return ToxicityModel(np.frombuffer(bytes(model.features), np.uint32),
-                         np.frombuffer(bytes(model.weights), np.float32), model.bias)
+                         np.frombuffer(bytes(model.weights), np.float32), model.bias, model.n_examples)
 
 
 def score_texts(model: ToxicityModel, texts: Texts) -> np.ndarray:
