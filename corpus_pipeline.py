@@ -19,6 +19,12 @@ from flatloom.llm.staging import scratch_path, stored
 from flatloom.llm.toxicity import add_toxicity, train_toxicity
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Adds `_key`: the doc_id or, where that is null, a hash of the whole row, which is above all ids in use."""
+    hashed = F.xxhash64(*docs.columns).bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    return docs.withColumn("_key", F.coalesce("doc_id", hashed))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents with a toxicity below 0.3, as learned from all labels; all of them if no document has a label."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -28,15 +34,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of smallest id of each group that shares four fifths of its five-word shingles."""
-    groups = similar_documents(docs, percent=80, shingle_words=5, least_fragment=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keeps the document of smallest id of each group that shares four fifths of its five-word shingles.
+
+    One without an id is kept if no document of its group has one.
+    """
+    keyed = _with_key(docs)
+    groups = similar_documents(keyed, percent=80, shingle_words=5, least_fragment=4, id_col="_key")
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(first, "_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that hold no ten consecutive words of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    keyed = _with_key(docs)
+    found = find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_key")
+    return keyed.join(found.filter("n_hit > 0").select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

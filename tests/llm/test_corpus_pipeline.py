@@ -26,3 +26,14 @@ def test_all_documents_stay_without_labels(spark, tmp_path):
     for name, labels in (("none", []), ("others", [(77, 3, 1), (78, 3, 0)])):
         spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
         assert kept(drop_toxic(spark, documents(spark, rows), f"{tmp_path}/{name}")) == rows
+
+
+def test_documents_without_an_id_are_compared_like_others(spark, tmp_path):
+    a, b, c = map(made_up_text, (1, 2, 3))
+    docs = documents(spark, [(None, a), (None, a + " end"), (None, b), (5, b + " end"), (None, c), (6, made_up_text(4))])
+    found = kept(drop_similar(spark, docs, ""))
+    assert len(found) == 4 and {(5, b + " end"), (None, c), (6, made_up_text(4))} < set(found)
+    assert {t for i, t in found if i is None and t != c} < {a, a + " end"}
+    item = " ".join(c.split()[20:40])
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert kept(drop_contaminated(spark, docs, str(tmp_path))) == kept(docs.filter(docs.text != c))
