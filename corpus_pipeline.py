@@ -36,12 +36,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document of smallest id of each group that shares four fifths of its five-word shingles.
 
-    One without an id is kept if no document of its group has one.
+    One without an id is kept if no document of its group has one. Of repeated rows one is kept.
     """
     keyed = _with_key(docs)
     groups = similar_documents(keyed, percent=80, shingle_words=5, least_fragment=4, id_col="_key")
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    return keyed.join(first, "_key", "left_semi").select(docs.columns)
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

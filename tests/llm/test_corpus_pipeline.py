@@ -37,3 +37,8 @@ def test_documents_without_an_id_are_compared_like_others(spark, tmp_path):
     item = " ".join(c.split()[20:40])
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert kept(drop_contaminated(spark, docs, str(tmp_path))) == kept(docs.filter(docs.text != c))
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, made_up_text(1)), (2, made_up_text(2)), (None, made_up_text(3))]
+    assert kept(drop_similar(spark, documents(spark, rows * 3), "")) == sorted(rows, key=str)
