@@ -67,8 +67,10 @@ def scan_unseen(versions: DataFrame, ledger_path: str, *, id_col: str = "doc_id"
     todo = (keepers.join(seen, "blob", "left")
             .withColumn("missing", F.array_except(current, F.coalesce("seen", F.array().cast("array<struct<rule:string,version:int>>"))))
             .filter(F.size("missing") > 0).select("id", "blob", "missing"))
-    # An id may stand for several rows, so the address must match as well; equal rows give equal findings.
-    texts = todo.join(history.select("id", "blob", "text"), ["id", "blob"])
+    # An id may stand for several rows, so the address must match as well; equal rows give equal findings. A text that
+    # only rows without an id hold has none for a keeper.
+    places = history.select(F.col("id").alias("at"), F.col("blob").alias("held"), "text")
+    texts = todo.join(places, F.col("id").eqNullSafe(F.col("at")) & (F.col("blob") == F.col("held")))
     scans = F.array(*[
         F.when(F.array_contains(F.col("missing"), F.struct(F.lit(r.name).alias("rule"), F.lit(r.version).alias("version"))),
                F.struct(F.lit(r.name).alias("rule"), F.lit(r.version).alias("version"),

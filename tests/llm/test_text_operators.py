@@ -184,6 +184,14 @@ def test_secret_ledger_scans_new_texts_only(spark):
     assert read_ledger(spark, ledger).count() == scanned + 5  # one text, five rules
 
 
+def test_secrets_of_texts_without_an_id(spark):
+    # Credentials made up for the test.
+    rows = [(None, "token=abcdefgh1"), (None, "token=abcdefgh1"), (None, "token=abcdefgh22"), (7, "token=abcdefgh22"), (8, "none")]
+    versions = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = find_secrets(versions, scratch_path(spark, "ledger")).collect()
+    assert sorted((r.text, len(r.secrets)) for r in found) == sorted((t, int(t != "none")) for _, t in rows)
+
+
 def test_redact_merges_overlaps(spark):
     row = spark.sql("""select 'ab secret cd' as text, array(named_struct('start', 3, 'rank', 0, 'end', 7, 'rule', 'x'),
                        named_struct('start', 5, 'rank', 1, 'end', 9, 'rule', 'y')) as secrets""")
