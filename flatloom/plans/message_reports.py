@@ -265,11 +265,8 @@ def kvp_key_catalog(chosen: DataFrame) -> DataFrame:
         F.count_if(num.isNull() & text.isNotNull()).alias("string_values"),
         F.count_distinct(F.coalesce(num, text)).alias("distinct_values"),
     )
-    null_entries = F.max(F.when(F.col("key").isNull(), F.col("entries"))).over(Window.partitionBy())
-    return (
-        per_key.withColumn("null_key_entries", F.coalesce(null_entries, F.lit(0)).cast("bigint"))
-        .filter(F.col("key").isNotNull())
-    )
+    null_entries = entries.filter(F.col("_m.key").isNull()).agg(F.count("*").alias("null_key_entries"))
+    return per_key.filter(F.col("key").isNotNull()).crossJoin(F.broadcast(null_entries))  # one row
 
 
 def _status_seat_counts(maps: Column) -> Column:

@@ -63,3 +63,7 @@ def test_date_range_prunes_day_partitions(spark):
     assert "PartitionFilters: [isnotnull(capture_day" in plan
     days = {r["capture_day"] for r in df.select("capture_day").distinct().collect()}
     assert days <= {dt.date(2026, 6, 2), dt.date(2026, 6, 3)}
+
+
+def test_key_catalog_sorts_no_keys_in_one_task(spark):
+    assert "Window" not in _optimized(jobs.kvp_key_catalog(spark, tables_dir("sf0.001")))
