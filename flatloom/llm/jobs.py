@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatloom.llm.contamination import find_contamination
+from flatloom.llm.filter_audit import audit_orders, count_failures, quality_failures
 from flatloom.llm.language_codes import add_language, train_languages
 from flatloom.llm.near_vectors import near_vectors
 from flatloom.llm.packing import pack_documents
@@ -21,6 +22,8 @@ from flatloom.llm.sampling import held_out
 from flatloom.llm.secret_ledger import find_secrets
 from flatloom.llm.similar_sets import similar_documents
 from flatloom.llm.staging import scratch_path
+from flatloom.llm.target_sampling import draw_like_target
+from flatloom.llm.token_counts import count_tokens
 from flatloom.llm.token_planes import read_token_store, write_token_store
 from flatloom.llm.toxicity import add_toxicity, train_toxicity
 
@@ -29,8 +32,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_store_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,3 +115,22 @@ def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removes from all documents the bytes of strings of 50 bytes or more that an earlier document holds."""
     return remove_repeated_bytes(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source of the documents, at each step of every order of applying them."""
+    docs = _table(spark, tables_dir, "documents")
+    counts = count_failures(docs, quality_failures(F.col("text")), _table(spark, tables_dir, "labels"))
+    return audit_orders(counts, "ABCDE")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 2048) -> DataFrame:
+    """Token counts of all documents through a new cache, and whether they exceed a model's context."""
+    docs = _table(spark, tables_dir, "documents")
+    found = count_tokens(docs, scratch_path(spark, "token-counts"), _tokenizer_file("word_bpe_49k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws a tenth of the documents, those most like the benchmark items."""
+    return draw_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

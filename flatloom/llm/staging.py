@@ -15,6 +15,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whichever store the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Writes the rows as Parquet and reads them back: later steps start from files that survive lost executors."""
     path = scratch_path(frame.sparkSession, name)
