@@ -47,9 +47,13 @@ def all_messages(spark: SparkSession, tables_dir: str, keep_body: bool = True, f
     return explode_messages(classify_bodies(captures(spark, tables_dir), schema=schema), keep_body=keep_body)
 
 
-def chosen_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One message per transaction id, from the bytewise smallest body."""
-    return msg_plans.choose_captured_messages(captures(spark, tables_dir))
+# Message columns that the request side of the flat tables is built from.
+REQUEST = ("accountCodeList", "displayCurrency", "merchandisingPos", "salesCity", "passengers", "segments")
+
+
+def chosen_messages(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """One message per transaction id, from the bytewise smallest body; parses only ``columns`` if any are named."""
+    return msg_plans.choose_captured_messages(captures(spark, tables_dir), list(columns) or None)
 
 
 def seat_codes(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -57,37 +61,37 @@ def seat_codes(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def request_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return legs.request_legs(chosen_messages(spark, tables_dir))
+    return legs.request_legs(chosen_messages(spark, tables_dir, *REQUEST))
 
 
 def request_attribute_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return legs.request_attribute_values(chosen_messages(spark, tables_dir))
+    return legs.request_attribute_values(chosen_messages(spark, tables_dir, *REQUEST, "matches"))
 
 
 def request_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return legs.request_attributes(chosen_messages(spark, tables_dir))
+    return legs.request_attributes(chosen_messages(spark, tables_dir, *REQUEST, "matches"))
 
 
 def request_attributes_all_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return legs.request_attributes(chosen_messages(spark, tables_dir), FlattenOptions(match="all"))
+    return legs.request_attributes(chosen_messages(spark, tables_dir, *REQUEST, "matches"), FlattenOptions(match="all"))
 
 
 def seat_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return seats.seat_availability(chosen_messages(spark, tables_dir), seat_codes(spark, tables_dir))
+    return seats.seat_availability(chosen_messages(spark, tables_dir, *REQUEST, "responseSegments"), seat_codes(spark, tables_dir))
 
 
 def seat_availability_by_leg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return seats.seat_availability(chosen_messages(spark, tables_dir), seat_codes(spark, tables_dir),
+    return seats.seat_availability(chosen_messages(spark, tables_dir, *REQUEST, "responseSegments"), seat_codes(spark, tables_dir),
                                    FlattenOptions(seat_scope="leg"))
 
 
 def seat_availability_per_seat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return seats.seat_availability(chosen_messages(spark, tables_dir), seat_codes(spark, tables_dir),
+    return seats.seat_availability(chosen_messages(spark, tables_dir, *REQUEST, "responseSegments"), seat_codes(spark, tables_dir),
                                    FlattenOptions(count_per_ptc=False))
 
 
 def seat_flag_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return seats.seat_flag_pivot(chosen_messages(spark, tables_dir), seat_codes(spark, tables_dir))
+    return seats.seat_flag_pivot(chosen_messages(spark, tables_dir, *REQUEST, "responseSegments"), seat_codes(spark, tables_dir))
 
 
 def passenger_leg_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,11 +112,11 @@ def flatten_offers_keep_unmatched(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def annotation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offers.annotation_pairs(chosen_messages(spark, tables_dir))
+    return offers.annotation_pairs(chosen_messages(spark, tables_dir, "pricings"))
 
 
 def equipment_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offers.equipment_attributes(chosen_messages(spark, tables_dir))
+    return offers.equipment_attributes(chosen_messages(spark, tables_dir, "segments", "pricings"))
 
 
 def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,11 +171,11 @@ def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Message-level reports.
 
 def offers_by_sales_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.offers_by_sales_city(chosen_messages(spark, tables_dir))
+    return msg_reports.offers_by_sales_city(chosen_messages(spark, tables_dir, "salesCity", "passengers", "segments", "pricings"))
 
 
 def passenger_mix_by_pos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.passenger_mix_by_pos(chosen_messages(spark, tables_dir))
+    return msg_reports.passenger_mix_by_pos(chosen_messages(spark, tables_dir, "merchandisingPos", "passengers"))
 
 
 def message_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,35 +187,35 @@ def seat_map_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def passenger_repeat_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.passenger_repeat_audit(chosen_messages(spark, tables_dir))
+    return msg_reports.passenger_repeat_audit(chosen_messages(spark, tables_dir, "passengers"))
 
 
 def price_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.price_text_audit(chosen_messages(spark, tables_dir))
+    return msg_reports.price_text_audit(chosen_messages(spark, tables_dir, "displayCurrency", "pricings"))
 
 
 def offer_price_by_seat_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.offer_price_by_seat_type(chosen_messages(spark, tables_dir))
+    return msg_reports.offer_price_by_seat_type(chosen_messages(spark, tables_dir, "displayCurrency", "pricings"))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.approx_price_quantiles(chosen_messages(spark, tables_dir))
+    return msg_reports.approx_price_quantiles(chosen_messages(spark, tables_dir, "displayCurrency", "pricings"))
 
 
 def tax_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.tax_by_country(chosen_messages(spark, tables_dir))
+    return msg_reports.tax_by_country(chosen_messages(spark, tables_dir, "displayCurrency", "pricings"))
 
 
 def catalog_table_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.catalog_table_usage(chosen_messages(spark, tables_dir))
+    return msg_reports.catalog_table_usage(chosen_messages(spark, tables_dir, "pricings"))
 
 
 def approx_top_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.approx_top_catalog_tables(chosen_messages(spark, tables_dir))
+    return msg_reports.approx_top_catalog_tables(chosen_messages(spark, tables_dir, "pricings"))
 
 
 def kvp_key_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.kvp_key_catalog(chosen_messages(spark, tables_dir))
+    return msg_reports.kvp_key_catalog(chosen_messages(spark, tables_dir, "matches"))
 
 
 def flight_seat_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +227,7 @@ def exit_row_availability_check(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def missing_seat_maps_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.missing_seat_maps_audit(chosen_messages(spark, tables_dir))
+    return msg_reports.missing_seat_maps_audit(chosen_messages(spark, tables_dir, *REQUEST))
 
 
 def missing_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +235,7 @@ def missing_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seat_types_present(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg_reports.seat_types_present(chosen_messages(spark, tables_dir), seat_codes(spark, tables_dir))
+    return msg_reports.seat_types_present(chosen_messages(spark, tables_dir, "responseSegments"), seat_codes(spark, tables_dir))
 
 
 def key_uniqueness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from flatloom.operators.nested import compute_once
 from flatloom.sources.captures import (
-    EVENT_COLUMNS, STATUS_OK, body_text, classify_bodies, message_columns,
+    EVENT_COLUMNS, STATUS_OK, body_text, classify_bodies, message_columns, parse_messages,
 )
-from flatloom.sources.message_schema import BODY_SCHEMA, KEY_SCHEMA
+from flatloom.sources.message_schema import BODY_SCHEMA, KEY_SCHEMA, body_schema_of
 
 
 def choose_messages(msgs: DataFrame) -> DataFrame:
@@ -40,9 +40,12 @@ def choose_messages(msgs: DataFrame) -> DataFrame:
     )
 
 
-def choose_captured_messages(captures: DataFrame) -> DataFrame:
+def choose_captured_messages(captures: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One message per non-null transaction id, chosen from raw captures.
 
+    ``columns`` names the message columns that the caller reads, beside the transaction id; the parser skips all
+    others, of which the seat maps take most of a body. By default all are parsed.
+
     A first pass reads only each message's transaction id (which also decides
     the body's status), the exchange carries just the raw body and event columns
     to one task per transaction, and only the chosen body is parsed in full. The
@@ -55,10 +58,10 @@ def choose_captured_messages(captures: DataFrame) -> DataFrame:
     ).filter(F.col("_t").isNotNull())
     smallest = F.min(F.struct("body", "event_id", "msg_pos", *[c for c in event_cols if c != "event_id"]))
     chosen = per_message.groupBy("_t").agg(smallest.alias("_c")).select("_t", "_c.*")
-    parsed = compute_once(chosen, {"_m": F.get(F.from_json(body_text("body"), BODY_SCHEMA), F.col("msg_pos"))})
-    columns = message_columns(F.col("_m"))
-    columns[0] = F.col("_t").alias("transactionId")
-    return parsed.select(*event_cols, "msg_pos", *columns)
+    schema = BODY_SCHEMA if columns is None else body_schema_of(columns)
+    parsed = compute_once(chosen, {"_m": F.get(parse_messages(body_text("body"), schema), F.col("msg_pos"))})
+    values = message_columns(F.col("_m"), schema.elementType.fieldNames()[1:])
+    return parsed.select(*event_cols, "msg_pos", F.col("_t").alias("transactionId"), *values)
 
 
 def first_arrivals(msgs: DataFrame) -> DataFrame:

@@ -89,7 +89,23 @@ def body_decode(df: DataFrame, body: str = "body") -> DataFrame:
 
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER_VALUE = r'(?<!\\)("value\.numberValue"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+# Both patterns begin with literal text, which the matcher finds without trying every position of a body.
+_NUMBER_VALUE = r'"value\.numberValue"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+_KEY_WITHOUT_TEXT = (r'"request\.(?:transactionId|criteria\.(?:displayCurrency|merchandisingPos|salesCity))"'
+                     r'(?=\s*:\s*[^"\s])')
+
+
+def parse_messages(text: Column, schema: T.DataType = BODY_SCHEMA) -> Column:
+    """The messages of a body, or null if it holds anything but one JSON object or an array.
+
+    JSON text converts to a declared type more freely than messages may, so two things are settled first: a top-level
+    text key holding a number, an object or another kind is put out of sight and reads as null, and attribute numbers
+    are quoted, so they keep their spelling (`1.50` stays `1.50`).
+    """
+    text = F.regexp_replace(text, _KEY_WITHOUT_TEXT, '"-"')
+    if "request.criteria.optionalServiceMatches" in schema.elementType.fieldNames():
+        text = F.regexp_replace(text, _NUMBER_VALUE, '"value.numberValue":"$1"')
+    return F.from_json(text, schema, _STRICT_JSON)
 
 
 def _one_json_value(text: Column) -> Column:
@@ -109,11 +125,7 @@ def classify_bodies(captures: DataFrame, body: str = "body", schema: T.DataType
     that is an array of structs gives the same status).
     """
     text = body_text(body)
-    # Quoted, attribute numbers keep their text as written.
-    quoted = F.regexp_replace(text, _NUMBER_VALUE, '$1"$2"')
-    parsed = captures.select(
-        "*", F.inline_outer(F.array(F.struct(F.from_json(quoted, schema, _STRICT_JSON).alias("_msgs"))))
-    )
+    parsed = captures.select("*", F.inline_outer(F.array(F.struct(parse_messages(text, schema).alias("_msgs")))))
     b = F.col(body)
     status = (
         F.when(b.isNull() | (F.octet_length(b) == 0), F.lit(STATUS_MISSING))

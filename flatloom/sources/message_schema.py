@@ -119,6 +119,16 @@ BODY_SCHEMA = _array(MESSAGE_SCHEMA)
 
 MESSAGE_COLUMNS = [short for short, _ in TOP_LEVEL_KEYS.values()]
 
+
+def body_schema_of(columns: list[str]) -> T.ArrayType:
+    """The body schema with only the transaction id and the top-level keys behind these short column names."""
+    unknown = set(columns) - set(MESSAGE_COLUMNS)
+    if unknown:
+        raise ValueError(f"no message columns: {sorted(unknown)}")
+    return _array(_struct(*[(key, dtype) for key, (short, dtype) in TOP_LEVEL_KEYS.items()
+                            if short in columns or short == "transactionId"]))
+
+
 # Only the transaction id of each message: enough to classify a body and to pick
 # one message per transaction before the full parse.
 KEY_SCHEMA = _array(_struct(("request.transactionId", S)))
