@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from flatloom.functions.columns import capture_day
 from flatloom.operators import nested
 from flatloom.operators.nested import preview_rows
-from flatloom.plans import audits, legs, messages as msg_plans, offers, resends, schema_reports, seats, tables
+from flatloom.plans import (
+    audits, catalog_rules, comparison, leaf_profile, legs, messages as msg_plans, offers, resends, schema_reports,
+    seat_level, seats, tables,
+)
 from flatloom.plans import captures_reports as cap_reports
 from flatloom.plans import message_reports as msg_reports
 from flatloom.plans import selections as sel_plans
@@ -22,7 +25,7 @@ from flatloom.plans.options import FlattenOptions
 from flatloom.session import ensure_checkpoint_dir, work_path
 from flatloom.sources import ingest
 from flatloom.sources.captures import (
-    avro_capture_scan, classify_bodies, explode_messages, messages, read_capture_table,
+    avro_body_scan, avro_capture_scan, classify_bodies, explode_messages, messages, read_capture_table,
     write_capture_files,
 )
 from flatloom.sources.message_schema import BODY_SCHEMA, KEY_SCHEMA
@@ -288,8 +291,62 @@ def auto_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nested.auto_flatten(chosen, ["transactionId"])
 
 
+def profile_inferred_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores all messages with a schema inferred from them and describes every field."""
+    return leaf_profile.profile_inferred_messages(classified_captures(spark, tables_dir), work_path(spark, "inferred"))
+
+
+def compare_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the stricter attribute scope changes in the flat offer table, column by column."""
+    ensure_checkpoint_dir(spark)
+    chosen, codes = chosen_messages(spark, tables_dir).checkpoint(), seat_codes(spark, tables_dir)
+    baseline = offers.flatten_offers(chosen, codes, FlattenOptions(keep_position=True))
+    candidate = offers.flatten_offers(chosen, codes, FlattenOptions(keep_position=True, match="all"))
+    return comparison.compare_tables(baseline, candidate, [*legs.ROW_KEY, "os_id"], work_path(spark, "flat_offer_differences"))
+
+
+def catalog_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog_rules.catalog_price_effect(chosen_messages(spark, tables_dir, "displayCurrency", "pricings"))
+
+
+def catalog_rule_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog_rules.catalog_rule_conditions(chosen_messages(spark, tables_dir, "matches", "pricings"))
+
+
+def flat_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seat_level.flat_seats(chosen_messages(spark, tables_dir, "responseSegments", "pricings"))
+
+
+def seat_fill_by_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seat_level.seat_fill_by_lead_time(chosen_messages(spark, tables_dir, "segments", "responseSegments", "pricings"))
+
+
+def flatten_avro_files(spark: SparkSession, avro_dir: str, codes: list[str]) -> DataFrame:
+    """Flattens Avro files of message bodies, with every attribute key and the leg fields, and stores the flat table."""
+    ensure_checkpoint_dir(spark)
+    chosen = msg_plans.choose_captured_messages(avro_body_scan(spark, avro_dir)).checkpoint()
+    options = legs.with_keys_in_use(chosen, FlattenOptions(keys=None, leg_fields=True))
+    path = work_path(spark, "flat_offers")
+    flat = offers.flatten_offers(chosen, codes, options, extra=["capture_day"])
+    tables.write_flat_table(spark, flat, path, codes, options=options)
+    return read_back(spark, path, flat.schema).drop("capture_day")
+
+
 # Seat purchases.
 
+def customer_choice_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    chosen = chosen_messages(spark, tables_dir, "displayCurrency", "passengers", "segments", "responseSegments", "pricings")
+    return seat_level.customer_choice_table(chosen, selections(spark, tables_dir))
+
+
+def seat_price_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seat_level.seat_price_response(customer_choice_table(spark, tables_dir))
+
+
+def damaged_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap_reports.damaged_transactions(classified_captures(spark, tables_dir), selections(spark, tables_dir))
+
+
 def selections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "seat_selections")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatloom.functions.columns import utc_date
-from flatloom.sources.captures import STATUS_OK, body_decode
+from flatloom.sources.captures import STATUS_OK, body_decode, body_text
 
 HOUR_US = 3600 * 1_000_000
 DAY_US = 24 * HOUR_US
@@ -180,3 +180,27 @@ SELECT r.capture_day, r.hub_partition, count(*) AS rows, count(DISTINCT r.event_
        count(DISTINCT r.event_id) FILTER (WHERE epoch_us(r.landed_at) - epoch_us(r.enqueued_at) >= 3600000000) AS late
 FROM rows_ r GROUP BY r.capture_day, r.hub_partition
 """
+
+
+#: The transaction id of a body as JSON text: its first occurrence as a complete string, whatever else is damaged.
+_TRANSACTION_TEXT = (r'"request\.transactionId"\s*:\s*("(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")')
+
+
+def damaged_transactions(classified: DataFrame, selections: DataFrame) -> DataFrame:
+    """Transactions of damaged captures: whether an intact capture still covers them, and the sales that refer to them.
+
+    Damaged events whose transaction can't be told share one row with a null id.
+    """
+    text = F.regexp_extract(body_text("body"), _TRANSACTION_TEXT, 1)
+    found = F.get(F.from_json(F.concat(F.lit("["), F.when(text != "", text), F.lit("]")), "array<string>"), 0)
+    damaged = distinct_events(classified.filter(F.col("status") != STATUS_OK).withColumn("transaction_id", found), ["transaction_id"])
+    damaged = damaged.groupBy("transaction_id").agg(F.count("*").alias("damaged_events"))
+    intact = classified.select("event_id", F.explode(_transaction_ids(F.col("_msgs"))).alias("_t")).groupBy("_t").agg(
+        F.count_distinct("event_id").alias("intact_events"))
+    sold = selections.groupBy(F.col("transaction_id").alias("_s")).agg(F.count_distinct("selection_id").alias("selections"))
+    known = F.col("transaction_id").isNotNull()
+    counted = lambda c: F.when(known, F.coalesce(c, F.lit(0))).cast("bigint")
+    return (damaged.join(intact, F.col("transaction_id") == F.col("_t"), "left")
+            .join(sold, F.col("transaction_id") == F.col("_s"), "left")
+            .select("transaction_id", "damaged_events", counted("intact_events").alias("intact_events"),
+                    F.when(known, F.col("intact_events").isNull()).alias("lost"), counted("selections").alias("selections")))

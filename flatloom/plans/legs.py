@@ -9,12 +9,14 @@ and references followed by a grouping shuffle.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatloom.functions.columns import first_element, kvp_value, or_empty, segment_ref
 from flatloom.operators.nested import compute_once
-from flatloom.plans.options import FlattenOptions, key_column_name
+from flatloom.plans.options import DEFAULT_KEYS, FlattenOptions, key_column_names
 from flatloom.sources.message_schema import LEG_FIELDS, SEGMENT_FIELDS
 
 ROW_KEY = ["transactionId", "passengerId", "seg_idx", "seg_seatMaps_idx"]
@@ -154,12 +156,31 @@ def attribute_frame(chosen: DataFrame, options: FlattenOptions, carry: list[str]
 
 def pivot_columns(options: FlattenOptions) -> list[Column]:
     """One list column per attribute key, ``[]`` when the row has none of it."""
-    return [values_of_key(F.col("_contribs"), k).alias(key_column_name(k)) for k in options.keys]
+    return [values_of_key(F.col("_contribs"), k).alias(n) for k, n in zip(options.keys, key_column_names(options.keys))]
+
 
+def with_keys_in_use(chosen: DataFrame, options: FlattenOptions) -> FlattenOptions:
+    """Options whose ``keys`` name every key that some row of ``request_attribute_values`` has, if they name none.
+
+    Keys are found in the messages, before anything fans out. The usual keys come first, so their column names never
+    depend on the data; the others follow in order. One short text per key reaches the driver.
+    """
+    if options.keys is not None:
+        return options
+    passengers = F.filter(unique_passengers(F.col("passengers")), lambda p: F.size(p.ptcs) > 0)
+    segments = F.filter(F.transform(or_empty(F.col("segments")), lambda s, i: F.when(F.size(s.seatMaps) > 0, i)),
+                        lambda i: i.isNotNull())
+    known = compute_once(chosen.select("passengers", "segments", "matches"), {"_pax": passengers, "_segs": segments})
+    used = F.filter(or_empty(F.col("matches")), lambda m: m.key.isNotNull() & F.exists(
+        or_empty(m.references), lambda r: F.exists("_pax", lambda p: F.exists(
+            "_segs", lambda i: reference_in_scope(r, p.id, i, options.match)))))
+    keys = known.select(F.explode(F.array_distinct(F.transform(used, lambda m: m.key))).alias("key")).distinct().collect()
+    found = {r["key"] for r in keys}
+    return replace(options, keys=tuple(k for k in DEFAULT_KEYS if k in found) + tuple(sorted(found - set(DEFAULT_KEYS))))
 
 def request_attributes(chosen: DataFrame, options: FlattenOptions | None = None) -> DataFrame:
     """Leg rows with at least one in-scope attribute, one ``osm_<key>`` list per key."""
-    options = options or FlattenOptions()
+    options = with_keys_in_use(chosen, options or FlattenOptions())
     framed = attribute_frame(chosen, options)
     return framed.select(*ATTRIBUTE_BASE_COLUMNS, *pivot_columns(options))
 

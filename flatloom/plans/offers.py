@@ -20,8 +20,8 @@ from flatloom.functions.columns import (
     annotation_label, digits_to_long, first_element, is_kept_annotation, or_empty, seat_type_code,
 )
 from flatloom.operators.nested import compute_once
-from flatloom.plans.legs import ATTRIBUTE_BASE_COLUMNS, ROW_KEY, attribute_frame, pivot_columns
-from flatloom.plans.options import FlattenOptions, key_column_name
+from flatloom.plans.legs import ATTRIBUTE_BASE_COLUMNS, LEG_COLUMNS, attribute_frame, pivot_columns, with_keys_in_use
+from flatloom.plans.options import FlattenOptions, key_column_names
 from flatloom.plans.seats import count_columns, row_counts, select_leg_counts, with_message_counts
 from flatloom.sources.message_schema import SERVICE_FIELDS
 
@@ -67,9 +67,16 @@ def message_offers(pricings: Column, options: FlattenOptions, tax_prices: bool =
     return F.transform(or_empty(pricings), offer)
 
 
+def base_columns(options: FlattenOptions) -> list[str]:
+    """Row key, request and segment columns, and the leg fields if wanted."""
+    return ATTRIBUTE_BASE_COLUMNS + (LEG_COLUMNS if options.leg_fields else [])
+
+
 def _offer_rows(chosen: DataFrame, codes: list[str], options: FlattenOptions,
                 annotated_only: bool, tax_prices: bool, extra: list[str] | None = None) -> DataFrame:
     extra = list(extra or [])
+    options = with_keys_in_use(chosen, options)
+    base = base_columns(options)
     per_message = with_message_counts(chosen, codes, options.seat_scope)
     offers = message_offers(F.col("pricings"), options, tax_prices)
     if annotated_only and not options.keep_unmatched:
@@ -86,7 +93,7 @@ def _offer_rows(chosen: DataFrame, codes: list[str], options: FlattenOptions,
     rows = rows.withColumn("ptcs", F.get(F.sort_array("ptc_list"), 0))
     gen = F.explode_outer if options.keep_unmatched else F.explode
     rows = rows.select(
-        *ATTRIBUTE_BASE_COLUMNS, *pivot_columns(options), *row_counts(codes, m), *extra,
+        *base, *pivot_columns(options), *row_counts(codes, m), *extra,
         gen("_offers").alias("_o"),
     )
     offer_cols = ["resp_pricing_pricingId"] + SERVICE_COLUMNS
@@ -95,7 +102,7 @@ def _offer_rows(chosen: DataFrame, codes: list[str], options: FlattenOptions,
     if options.keep_position:
         offer_cols = ["os_id"] + offer_cols
     return rows.select(
-        *ATTRIBUTE_BASE_COLUMNS, *[key_column_name(k) for k in options.keys], *count_columns(codes),
+        *base, *key_column_names(options.keys), *count_columns(codes),
         *[F.col("_o").getField(c).alias(c) for c in offer_cols], *extra,
     )
 
@@ -105,7 +112,7 @@ def passenger_leg_rows(chosen: DataFrame, codes: list[str], options: FlattenOpti
 
     Equal to the inner join of the attribute rows and the availability rows on the row key.
     """
-    options = options or FlattenOptions()
+    options = with_keys_in_use(chosen, options or FlattenOptions())
     per_message = with_message_counts(chosen, codes, options.seat_scope).drop("pricings", "responseSegments")
     count_carry = ["_leg_counts"] if options.seat_scope == "leg" else ["_counts", "_counted"]
     rows = attribute_frame(per_message, options, carry=count_carry, per_ptc=True)
@@ -138,7 +145,7 @@ def flat_offer_columns(codes: list[str], options: FlattenOptions | None = None)
     offer_cols = ["resp_pricing_pricingId"] + SERVICE_COLUMNS + CATALOG_COLUMNS
     if options.keep_position:
         offer_cols = ["os_id"] + offer_cols
-    return ATTRIBUTE_BASE_COLUMNS + [key_column_name(k) for k in options.keys] + count_columns(codes) + offer_cols
+    return base_columns(options) + key_column_names(options.keys) + count_columns(codes) + offer_cols
 
 
 def annotation_pairs(chosen: DataFrame, options: FlattenOptions | None = None) -> DataFrame:

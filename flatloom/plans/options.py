@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from flatloom.functions.columns import EXTRA_ANNOTATION_NAMES, ROW_PREFIX
 
@@ -24,9 +24,8 @@ class FlattenOptions:
     keep_unmatched: keep rows that a missing level, attribute, seat count or
         annotation would drop, with nulls in their place.
     keep_position: keep ``os_id``, the pricing's position, in the offer table.
-    keys: attribute keys that become ``osm_<key>`` columns; a dot becomes ``_``.
-    seat_types: seat type codes that become count columns; None reads them from
-        the seat type table.
+    keys: attribute keys that become ``osm_<key>`` columns; None keeps every key in use.
+    leg_fields: add the eight fields of the row's own seat map to the flat offer table.
     """
 
     match: str = "any"
@@ -36,8 +35,8 @@ class FlattenOptions:
     keep_position: bool = False
     row_prefix: str = ROW_PREFIX
     extra_names: tuple[str, ...] = tuple(EXTRA_ANNOTATION_NAMES)
-    keys: tuple[str, ...] = DEFAULT_KEYS
-    seat_types: tuple[str, ...] | None = field(default=None)
+    keys: tuple[str, ...] | None = DEFAULT_KEYS
+    leg_fields: bool = False
 
     def __post_init__(self):
         if self.match not in ("any", "all"):
@@ -46,6 +45,18 @@ class FlattenOptions:
             raise ValueError(f"seat_scope must be 'message' or 'leg', not {self.seat_scope!r}")
 
 
-def key_column_name(key: str) -> str:
-    """Column name of an attribute key: ``osm_`` plus the key with dots as underscores."""
-    return "osm_" + key.replace(".", "_")
+def key_column_names(keys: tuple[str, ...]) -> list[str]:
+    """A column name for each attribute key: ``osm_`` plus the key with dots as underscores.
+
+    Column names ignore case. Where two keys would share one, the later gets a number: ``osm_a_b``, ``osm_a_b_2``.
+    """
+    names: list[str] = []
+    taken: set[str] = set()
+    for key in keys:
+        plain = name = "osm_" + key.replace(".", "_")
+        number = 2
+        while name.lower() in taken:
+            name, number = f"{plain}_{number}", number + 1
+        taken.add(name.lower())
+        names.append(name)
+    return names

@@ -36,13 +36,13 @@ def flat_table_columns(codes: list[str], options: FlattenOptions | None = None)
 
 
 def write_flat_table(spark: SparkSession, flat: DataFrame, path: str, codes: list[str],
-                     overwrite: bool = False) -> None:
+                     overwrite: bool = False, options: FlattenOptions | None = None) -> None:
     """Writes the flat table by capture day after checking its columns.
 
     An existing table is refused unless ``overwrite``; with it, only the days
     present in ``flat`` are replaced.
     """
-    validate_columns(flat, flat_table_columns(codes))
+    validate_columns(flat, flat_table_columns(codes, options))
     if path_exists(spark, path) and not overwrite:
         raise FileExistsError(f"{path} already holds a table; pass overwrite=True to replace its days")
     replace_partitions(flat, path, [PARTITION])

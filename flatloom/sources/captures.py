@@ -54,6 +54,15 @@ def avro_capture_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return df.withColumn("capture_path", F.col("_metadata.file_path"))
 
 
+def avro_body_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Reads Avro files whose records hold nothing but a ``Body``, as captures.
+
+    The event id is a digest of the body, so a record that landed twice is one event; the path is the file's.
+    """
+    bodies = avro_capture_scan(spark, path)
+    return bodies.select(F.xxhash64("Body").alias("event_id"), "capture_path", F.col("Body").alias("body"))
+
+
 def write_capture_files(captures: DataFrame, root: str, mode: str = "error") -> None:
     """Writes capture events as Avro files in dated folders ``partition=P/year=Y/month=M/day=D``.
 

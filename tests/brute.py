@@ -640,7 +640,8 @@ def inferred_schema(rows):
         containers.update("/".join(parts[:i]) for i in range(1, len(parts)))
     out = {}
     for path, ks in kinds.items():
-        if path in containers:
+        ks = ks - {"empty"} or ks
+        if path in containers and not ks - {"empty"}:
             continue
         if ks == {"boolean"}:
             out[path] = "boolean"

@@ -14,7 +14,7 @@ from flatloom.plans.options import FlattenOptions
 from flatloom.sources.captures import messages
 
 CODES = ["MAW", "PPP"]
-OPTIONS = FlattenOptions(keys=("miles", "promo", "tier", "trip"), seat_types=tuple(CODES))
+OPTIONS = FlattenOptions(keys=("miles", "promo", "tier", "trip"))
 
 # Made up for the test: an invented seat-offer message with two passengers and two segments.
 GOLDEN = {
@@ -102,7 +102,7 @@ def test_golden_stage_counts(spark):
 
 
 def _attrs(spark, msg, match="any"):
-    opts = FlattenOptions(keys=OPTIONS.keys, seat_types=OPTIONS.seat_types, match=match)
+    opts = FlattenOptions(keys=OPTIONS.keys, match=match)
     out = {}
     for r in legs.request_attributes(chosen_of(spark, msg), opts).collect():
         out[(r["passengerId"], r["seg_idx"])] = (r["osm_miles"], r["osm_promo"], r["osm_tier"], r["osm_trip"])
@@ -122,7 +122,7 @@ def test_golden_attributes(spark):
 
 
 def _avail(spark, msg, **kw):
-    opts = FlattenOptions(seat_types=tuple(CODES), **kw)
+    opts = FlattenOptions(**kw)
     return {(r["passengerId"], r["seg_idx"]): (r["MAW_count"], r["MAW_available"], r["PPP_count"], r["PPP_available"])
             for r in seats.seat_availability(chosen_of(spark, msg), CODES, opts).collect()}
 
@@ -217,7 +217,7 @@ def test_number_text_does_not_depend_on_other_messages(spark):
     other = variant(lambda m: (m.__setitem__("request.transactionId", "T2"),
                                m["request.criteria.optionalServiceMatches"][2].__setitem__("value.numberValue", 1.5)))
     chosen = chosen_of(spark, GOLDEN, other)
-    opts = FlattenOptions(keys=OPTIONS.keys, seat_types=OPTIONS.seat_types)
+    opts = FlattenOptions(keys=OPTIONS.keys)
     rows = legs.request_attributes(chosen, opts).filter("transactionId = 'T1' and seg_idx = 0").collect()
     assert {tuple(r["osm_miles"]) for r in rows} == {("500",)}
 
@@ -237,7 +237,7 @@ def test_keys_with_dots_and_spaces_become_columns(spark):
             {"key": "a.b", "value.stringValue": "1", "references": [{"isJourney": True}]},
             {"key": "BE 7Day", "value.stringValue": "2", "references": [{"isJourney": True}]},
         ]
-    opts = FlattenOptions(keys=("a.b", "BE 7Day"), seat_types=OPTIONS.seat_types)
+    opts = FlattenOptions(keys=("a.b", "BE 7Day"))
     rows = legs.request_attributes(chosen_of(spark, variant(change)), opts).collect()
     assert {(tuple(r["osm_a_b"]), tuple(r["osm_BE 7Day"])) for r in rows} == {(("1",), ("2",))}
 
@@ -273,7 +273,7 @@ def test_corrupt_body_gives_no_rows(spark):
 
 def test_keep_unmatched_keeps_what_inner_steps_drop(spark):
     msg = variant(_set_seat_maps(None))
-    opts = FlattenOptions(keys=OPTIONS.keys, seat_types=OPTIONS.seat_types, keep_unmatched=True, keep_position=True)
+    opts = FlattenOptions(keys=OPTIONS.keys, keep_unmatched=True, keep_position=True)
     rows = flat(spark, msg, options=opts)
     assert {r["resp_pricing_pricingId"] for r in rows} == {"MAW", "PPP", "MMM"}
     legless = [r for r in rows if r["seg_idx"] == 1]
