@@ -1,28 +1 @@
 """Column functions shared by the flattening jobs."""
-
-from flatloom.functions.columns import (
-    annotation_label,
-    array_flatten,
-    array_length,
-    array_sum,
-    availability_flag,
-    capture_day,
-    digits_to_long,
-    dotted_field,
-    first_element,
-    is_kept_annotation,
-    kvp_value,
-    pluck_field,
-    price_decimal,
-    seat_type_code,
-    segment_ref,
-    valid_price,
-    zip_arrays,
-)
-
-__all__ = [
-    "annotation_label", "array_flatten", "array_length", "array_sum", "availability_flag",
-    "capture_day", "digits_to_long", "dotted_field", "first_element", "is_kept_annotation",
-    "kvp_value", "pluck_field", "price_decimal", "seat_type_code", "segment_ref",
-    "valid_price", "zip_arrays",
-]

@@ -20,8 +20,8 @@ ROW_PREFIX = "__rule_ptable_row"
 EXTRA_ANNOTATION_NAMES = ["BE 7Day", "rfisc"]
 
 # A price written as digits with an optional point and at most two decimals.
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

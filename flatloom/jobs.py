@@ -8,6 +8,8 @@ they read, pick the messages, and call the DataFrame-level plans in
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ from flatloom.plans import captures_reports as cap_reports
 from flatloom.plans import message_reports as msg_reports
 from flatloom.plans import selections as sel_plans
 from flatloom.plans.options import FlattenOptions
+from flatloom.plans.versions import OfferVersions
 from flatloom.session import ensure_checkpoint_dir, work_path
 from flatloom.sources import ingest
 from flatloom.sources.captures import (
-    avro_body_scan, avro_capture_scan, classify_bodies, explode_messages, messages, read_capture_table,
+    avro_body_scan, avro_capture_scan, classify_bodies, explode_messages, read_capture_table,
     write_capture_files,
 )
 from flatloom.sources.message_schema import BODY_SCHEMA, KEY_SCHEMA
@@ -134,7 +137,8 @@ def classified_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cap_reports.late_capture_report(classified_captures(spark, tables_dir))
+    """Reads no bodies: how late an event landed doesn't depend on them."""
+    return cap_reports.late_capture_report(captures(spark, tables_dir).withColumn("capture_day", capture_day("capture_path")))
 
 
 def capture_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,13 +384,12 @@ def flat_rows_by_day(chosen: DataFrame, codes: list[str]) -> DataFrame:
 
 def write_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the flat table by capture day to a fresh folder, with its stage counts beside it, and reads it back."""
-    ensure_checkpoint_dir(spark)
     codes = seat_codes(spark, tables_dir)
     path = work_path(spark, "flat_offers")
-    chosen = chosen_messages(spark, tables_dir).checkpoint(eager=True)
+    chosen, counts = audits.observe_stages(chosen_messages(spark, tables_dir), codes)
     flat = flat_rows_by_day(chosen, codes)
     tables.write_flat_table(spark, flat, path, codes)
-    tables.write_stage_counts(audits.stage_row_counts(chosen, codes), path)
+    tables.write_stage_counts(audits.observed_stages(spark, counts), path)
     return read_back(spark, path, flat.schema)
 
 
@@ -399,32 +402,45 @@ def busiest_capture_day(captured: DataFrame):
 
 def reprocess_capture_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the table, rebuilds its busiest day in place and returns that day's rows."""
+    ensure_checkpoint_dir(spark)
     codes = seat_codes(spark, tables_dir)
     path = work_path(spark, "flat_offers")
-    flat = flat_rows_by_day(chosen_messages(spark, tables_dir), codes)
+    chosen = chosen_messages(spark, tables_dir)
+    flat = flat_rows_by_day(chosen, codes)
     tables.write_flat_table(spark, flat, path, codes)
     day = busiest_capture_day(captures(spark, tables_dir))
-    tables.reprocess_day(spark, flat, path, day, codes)
+    rebuilt, counts = audits.observe_stages(chosen.filter(F.col("capture_day") == F.lit(day)), codes)
+    tables.reprocess_day(spark, flat_rows_by_day(rebuilt.checkpoint(), codes), path, day, codes)
+    tables.write_stage_counts(audits.observed_stages(spark, counts), path, day)
     return read_back(spark, path, flat.schema).filter(F.col("capture_day") == F.lit(day))
 
 
 def upsert_flat_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds the table from the earlier half of the captures, then merges the later half."""
-    codes = seat_codes(spark, tables_dir)
+    """Builds the table from the earlier half of the captures, then merges the later half; readers see either state."""
     captured = captures(spark, tables_dir)
     # A mergeable quantile sketch finds the split instant in bounded memory; any instant
     # gives the same final table, only the split between build and merge moves.
     cut = captured.select(F.percentile_approx(F.unix_micros("landed_at"), 0.5, 10000).alias("m")).first()["m"]
-    early = captured.filter(F.unix_micros("landed_at") <= F.lit(cut))
-    late = captured.filter(F.unix_micros("landed_at") > F.lit(cut))
-    path = work_path(spark, "flat_offers")
-    first_msgs = msg_plans.choose_captured_messages(early)
-    tables.write_flat_table(spark, flat_rows_by_day(first_msgs, codes), path, codes)
-    arrived = messages(late).filter(F.col("transactionId").isNotNull()).select("transactionId").distinct()
-    both = messages(early).join(arrived, "transactionId", "left_semi").unionByName(messages(late))
-    new_rows = flat_rows_by_day(msg_plans.choose_messages(both), codes)
-    tables.merge_transactions(spark, path, new_rows, arrived, codes)
-    return read_back(spark, path, new_rows.schema)
+    table = OfferVersions(spark, work_path(spark, "flat_offers"), seat_codes(spark, tables_dir))
+    half = F.when(F.unix_micros("landed_at") <= F.lit(cut), F.lit(1)).otherwise(F.lit(2))
+    table.merge(captured.filter(half == 1), half)
+    table.merge(captured, half)
+    return table.read()
+
+
+def flat_offer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps the flat offer table in a version per capture day and tells what each day changed.
+
+    All days but the last are merged at once, as when a table is first filled; the last follows on its own.
+    """
+    captured = captures(spark, tables_dir)
+    table = OfferVersions(spark, work_path(spark, "flat_offer_versions"), seat_codes(spark, tables_dir))
+    day = capture_day("capture_path")
+    last = captured.select(F.max(day)).first()[0]
+    table.merge(captured.filter(day < F.lit(last)), day)
+    table.merge(captured, day)
+    return table.history().withColumn("capture_day", F.to_date("batch")).select(
+        "version", "capture_day", "flat_rows", "transactions", "new_transactions", "changed_transactions", "dropped_transactions")
 
 
 def flatten_offers_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,7 +450,7 @@ def flatten_offers_date_range(spark: SparkSession, tables_dir: str) -> DataFrame
             .distinct().orderBy("d").limit(3).collect()]
     root = work_path(spark, "landed")
     land_captures(captured, root)
-    first, last = (days[1], days[2]) if len(days) >= 3 else (days[-1], days[-1])
+    first, *_, last = days[1:] * 2 or days * 2 or [date.max] * 2  # without a dated file there is nothing to read
     ranged = read_landed_captures(spark, root, first, last)
     chosen = msg_plans.choose_captured_messages(ranged)
     return offers.flatten_offers(chosen, seat_codes(spark, tables_dir))

@@ -7,7 +7,7 @@ sum adds them up, so the whole report is one pass over the chosen messages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatloom.functions.columns import or_empty
@@ -64,8 +64,8 @@ def _len(arr: Column) -> Column:
     return F.coalesce(F.size(arr), F.lit(0))
 
 
-def message_stage_counts(chosen: DataFrame, codes: list[str], options: FlattenOptions | None = None) -> DataFrame:
-    """Each message's row count in every stage, from array sizes alone.
+def message_stage_counts(codes: list[str], options: FlattenOptions | None = None) -> dict[str, Column]:
+    """A message's row count in every stage, from array sizes alone.
 
     Leg rows are passenger types x legs; attribute rows need an in-scope attribute
     for the passenger and segment; seat rows need a counted seat; offers multiply
@@ -93,24 +93,38 @@ def message_stage_counts(chosen: DataFrame, codes: list[str], options: FlattenOp
     annotated = F.size(F.filter(or_empty(F.col("pricings")),
                                 lambda p: F.size(kept_annotations(p.optionalServices, options)) > 0))
     zero = F.lit(0).cast("bigint")
-    return chosen.select(
-        F.lit(1).cast("bigint").alias("messages"),
-        types.alias("passenger_ptcs"),
-        (types * _len(segs)).alias("passenger_ptc_segments"),
-        (types * F.size(F.filter(segs, lambda s: s.seatMaps.isNull()))).alias("null_seat_maps"),
-        (types * legs).alias("request_legs"),
-        (typed * legs).alias("distinct_row_keys"),
-        scoped_types.alias("request_attributes"),
-        F.when(counted, typed * legs).otherwise(zero).alias("seat_availability"),
-        F.when(unpriced, typed * legs).otherwise(zero).alias("missing_pricing"),
-        F.when(counted, scoped_keys * _len(F.col("pricings"))).otherwise(zero).alias("priced_offers"),
-        F.when(counted, scoped_keys * annotated).otherwise(zero).alias("flatten_offers"),
-    )
+    return {
+        "messages": F.lit(1).cast("bigint"),
+        "passenger_ptcs": types,
+        "passenger_ptc_segments": types * _len(segs),
+        "null_seat_maps": types * F.size(F.filter(segs, lambda s: s.seatMaps.isNull())),
+        "request_legs": types * legs,
+        "distinct_row_keys": typed * legs,
+        "request_attributes": scoped_types,
+        "seat_availability": F.when(counted, typed * legs).otherwise(zero),
+        "missing_pricing": F.when(unpriced, typed * legs).otherwise(zero),
+        "priced_offers": F.when(counted, scoped_keys * _len(F.col("pricings"))).otherwise(zero),
+        "flatten_offers": F.when(counted, scoped_keys * annotated).otherwise(zero),
+    }
 
 
 def stage_row_counts(chosen: DataFrame, codes: list[str], options: FlattenOptions | None = None) -> DataFrame:
     """One row per stage with its row count, from one pass and one global sum."""
-    per_message = message_stage_counts(chosen, codes, options)
-    totals = per_message.agg(*[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in STAGES])
+    per_message = message_stage_counts(codes, options)
+    totals = chosen.select(*[per_message[s].alias(s) for s in STAGES]).agg(
+        *[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in STAGES])
     rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("row_count")) for s in STAGES])
     return totals.select(F.inline(rows))
+
+
+def observe_stages(chosen: DataFrame, codes: list[str], options: FlattenOptions | None = None) -> tuple[DataFrame, Observation]:
+    """The messages unchanged, and the stage counts that whatever is written from them gathers in the same pass."""
+    counts = Observation()
+    per_message = message_stage_counts(codes, options)
+    return chosen.observe(counts, *[F.sum(per_message[s]).alias(s) for s in STAGES]), counts
+
+
+def observed_stages(spark: SparkSession, counts: Observation) -> DataFrame:
+    """One row per stage with its row count, once the observed messages have been written."""
+    found = counts.get
+    return spark.createDataFrame([(s, found.get(s) or 0) for s in STAGES], "stage string, row_count bigint")

@@ -32,13 +32,13 @@ REQUEST_LEG_COLUMNS = (
 ATTRIBUTE_BASE_COLUMNS = ROW_KEY + REQUEST_COLUMNS + ["ptcs"] + SEGMENT_COLUMNS
 
 
-def unique_passengers(passengers: Column) -> Column:
-    """Passenger entries with a non-null id; a repeated id keeps its first entry."""
+def unique_passengers(passengers: Column, without_id: bool = False) -> Column:
+    """Passenger entries with a non-null id, or all ``without_id``; a repeated id keeps its first entry."""
     indexed = F.transform(or_empty(passengers), lambda p, i: F.struct(p.alias("p"), i.alias("i")))
     firsts = F.filter(
         indexed,
-        lambda x: x.p.id.isNotNull()
-        & ~F.exists(F.slice(or_empty(passengers), 1, x.i), lambda q: q.id.eqNullSafe(x.p.id)),
+        lambda x: (F.lit(without_id) & x.p.id.isNull()) | (x.p.id.isNotNull()
+        & ~F.exists(F.slice(or_empty(passengers), 1, x.i), lambda q: q.id.eqNullSafe(x.p.id))),
     )
     return F.transform(firsts, lambda x: x.p)
 
@@ -70,7 +70,7 @@ def leg_frame(chosen: DataFrame, carry: list[str] | None = None, per_ptc: bool =
         "displayCurrency", "merchandisingPos", "salesCity", "passengers",
         "segments",
         *carry,
-    ), {"_pax": unique_passengers(F.col("passengers"))})
+    ), {"_pax": unique_passengers(F.col("passengers"), without_id=outer)})
     if not keep_passengers:
         base = base.drop("passengers")
     pax = base.select("*", _explode(F.col("_pax"), outer).alias("_p")).drop("_pax")

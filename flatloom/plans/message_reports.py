@@ -17,7 +17,7 @@ from flatloom.functions.columns import (
 from flatloom.plans.legs import ROW_KEY, leg_frame, unique_passengers
 from flatloom.plans.seats import seat_maps, seats_of_maps
 
-PLAIN_PRICE = r"^[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_PRICE = r"^[0-9]+(\.[0-9]{1,2})?\z"
 PRICE_FIELDS = ["price", "displayPrice", "displayTotal", "salePrice"]
 
 

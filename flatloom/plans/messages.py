@@ -40,6 +40,21 @@ def choose_messages(msgs: DataFrame) -> DataFrame:
     )
 
 
+def smallest_bodies(captures: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per transaction id, and value of the columns ``by``, the bytewise smallest body with its event columns.
+
+    Only the transaction ids are parsed. Bodies fold before they are shuffled.
+    """
+    by = by or []
+    keys = classify_bodies(captures, schema=KEY_SCHEMA).filter(F.col("status") == STATUS_OK)
+    event_cols = [c for c in EVENT_COLUMNS + ["capture_day", "body_bytes"] if c in keys.columns]
+    per_message = keys.select(*by, *event_cols, "body", F.posexplode("_msgs").alias("msg_pos", "_k")).select(
+        *by, *event_cols, "body", "msg_pos", F.col("_k").getField("request.transactionId").alias("transactionId"),
+    ).filter(F.col("transactionId").isNotNull())
+    smallest = F.min(F.struct("body", "event_id", "msg_pos", *[c for c in event_cols if c != "event_id"]))
+    return per_message.groupBy("transactionId", *by).agg(smallest.alias("_c")).select("transactionId", *by, "_c.*")
+
+
 def choose_captured_messages(captures: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One message per non-null transaction id, chosen from raw captures.
 
@@ -51,17 +66,12 @@ def choose_captured_messages(captures: DataFrame, columns: list[str] | None = No
     to one task per transaction, and only the chosen body is parsed in full. The
     result has the same columns as ``choose_messages(messages(captures))``.
     """
-    keys = classify_bodies(captures, schema=KEY_SCHEMA).filter(F.col("status") == STATUS_OK)
-    event_cols = [c for c in EVENT_COLUMNS + ["capture_day", "body_bytes"] if c in keys.columns]
-    per_message = keys.select(*event_cols, "body", F.posexplode("_msgs").alias("msg_pos", "_k")).select(
-        *event_cols, "body", "msg_pos", F.col("_k").getField("request.transactionId").alias("_t"),
-    ).filter(F.col("_t").isNotNull())
-    smallest = F.min(F.struct("body", "event_id", "msg_pos", *[c for c in event_cols if c != "event_id"]))
-    chosen = per_message.groupBy("_t").agg(smallest.alias("_c")).select("_t", "_c.*")
+    chosen = smallest_bodies(captures)
+    event_cols = [c for c in EVENT_COLUMNS + ["capture_day", "body_bytes"] if c in chosen.columns]
     schema = BODY_SCHEMA if columns is None else body_schema_of(columns)
     parsed = compute_once(chosen, {"_m": F.get(parse_messages(body_text("body"), schema), F.col("msg_pos"))})
     values = message_columns(F.col("_m"), schema.elementType.fieldNames()[1:])
-    return parsed.select(*event_cols, "msg_pos", F.col("_t").alias("transactionId"), *values)
+    return parsed.select(*event_cols, "msg_pos", "transactionId", *values)
 
 
 def first_arrivals(msgs: DataFrame) -> DataFrame:

@@ -89,6 +89,8 @@ def _offer_rows(chosen: DataFrame, codes: list[str], options: FlattenOptions,
     if not options.keep_unmatched:
         rows = rows.filter(F.col("_counted") > 0)
     m = F.size("ptc_list") if options.count_per_ptc else F.lit(1)
+    if options.keep_unmatched:
+        m = F.when(m > 0, m).otherwise(1)  # a passenger without a type still sees the message's seats
     # One row per row key: the passenger's smallest type stands for all of them.
     rows = rows.withColumn("ptcs", F.get(F.sort_array("ptc_list"), 0))
     gen = F.explode_outer if options.keep_unmatched else F.explode

@@ -48,14 +48,14 @@ def write_flat_table(spark: SparkSession, flat: DataFrame, path: str, codes: lis
     replace_partitions(flat, path, [PARTITION])
 
 
-def stage_counts_path(path: str) -> str:
-    """Where a flat table's stage counts live: beside its partitions, hidden from table readers."""
-    return f"{path.rstrip('/')}/_stage_counts"
+def stage_counts_path(path: str, day: date | None = None) -> str:
+    """Where the stage counts of a flat table live, or of one rebuilt day: beside its partitions, hidden from readers."""
+    return f"{path.rstrip('/')}/_stage_counts" + (f"_{day.isoformat()}" if day else "")
 
 
-def write_stage_counts(counts: DataFrame, path: str) -> None:
+def write_stage_counts(counts: DataFrame, path: str, day: date | None = None) -> None:
     """Publishes the row counts of a flattening run as a side table of the flat table."""
-    counts.write.mode("overwrite").parquet(stage_counts_path(path))
+    counts.write.mode("overwrite").parquet(stage_counts_path(path, day))
 
 
 def reprocess_day(spark: SparkSession, flat: DataFrame, path: str, day: date, codes: list[str]) -> None:
@@ -82,8 +82,12 @@ def merge_transactions(spark: SparkSession, path: str, new_rows: DataFrame, repl
     stored = read_back(spark, path, new_rows.schema)
     old_days = stored.join(replaced, "transactionId", "left_semi").select(PARTITION)
     # The touched days: a short list (bounded by the table's days), read before anything is replaced.
-    days = sorted(r[0] for r in old_days.union(new_rows.select(PARTITION)).distinct().collect() if r[0] is not None)
-    kept = stored.filter(F.col(PARTITION).isin(days)).join(replaced, "transactionId", "left_anti")
+    touched = [r[0] for r in old_days.union(new_rows.select(PARTITION)).distinct().collect()]
+    days = sorted(d for d in touched if d is not None)
+    in_days = F.col(PARTITION).isin(days)
+    if None in touched:  # rows of files without a date have a partition of their own
+        in_days = in_days | F.col(PARTITION).isNull()
+    kept = stored.filter(in_days).join(replaced, "transactionId", "left_anti")
     content = kept.select(*flat_table_columns(codes)).unionByName(new_rows).checkpoint(eager=True)
     replace_partitions(content, path, [PARTITION])
     present = {r[0] for r in content.select(PARTITION).distinct().collect()}

@@ -9,7 +9,6 @@ example, the transaction ids already stored).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,16 +33,15 @@ class BatchTable:
         writer.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        """Whether any batch has written rows; one without rows may leave an empty folder."""
+        return path_exists(spark, f"{self.path}/{BATCH_COLUMN}=*/{{*.parquet,*/*.parquet}}")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """All rows, or those of batches before ``before``; None when nothing was written yet."""
         if not self.exists(spark):
             return None
-        try:
-            df = spark.read.option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
-            return None
+        reader = spark.read.option("basePath", self.path)
+        df = (reader if self.schema is None else reader.schema(self.schema)).parquet(self.path)
         if before is not None:
             df = df.filter(F.col(BATCH_COLUMN) < F.lit(before))
         return df
