@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatloom.llm.token_encoding import WordEncoder
+from flatloom.llm.token_encoding import shared_encoder
 
 PIECES_SCHEMA = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
@@ -60,7 +60,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, end_id: int, sequenc
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value)
         end = end_id.to_bytes(4, "little")
         next_sequence = TaskContext.get().partitionId() << 36  # tasks number their sequences apart
         held: list[tuple[int, bytes]] = []

@@ -7,6 +7,7 @@ once. Texts in which the rule could fail are cut less finely, so the ids always
 
 from __future__ import annotations
 
+import hashlib
 import re
 import struct
 
@@ -49,6 +50,19 @@ def _byte_letters() -> dict[int, str]:
 _LETTER_OF_BYTE = _byte_letters()
 
 
+#: The encoder of this worker, by tokenizer: later tasks go on with the words that earlier ones have learned.
+_SHARED: dict[bytes, WordEncoder] = {}
+
+
+def shared_encoder(tokenizer: bytes) -> WordEncoder:
+    """The worker's encoder for this content of a tokenizer file; only the last one is kept."""
+    key = hashlib.sha256(tokenizer).digest()
+    if key not in _SHARED:
+        _SHARED.clear()
+        _SHARED[key] = WordEncoder(tokenizer)
+    return _SHARED[key]
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 

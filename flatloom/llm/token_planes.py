@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatloom.llm.token_encoding import WordEncoder
+from flatloom.llm.token_encoding import shared_encoder
 
 BLOCKS_SCHEMA = (
     "part int, block int, n_ids int, planes array<binary>, doc_ids array<bigint>, doc_starts array<bigint>"
@@ -65,7 +65,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, *, end_id
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer.value), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         held, n_done, block = bytearray(), 0, 0
         ids: list[int] = []
