@@ -289,9 +289,8 @@ def price_change_by_resend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auto_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long-form leaves of every chosen message; the messages are materialised once for all branches."""
-    ensure_checkpoint_dir(spark)
-    chosen = chosen_messages(spark, tables_dir).drop("body_bytes", "msg_pos", "partition_key").checkpoint(eager=True)
+    """Long-form leaves of every chosen message."""
+    chosen = chosen_messages(spark, tables_dir).drop("body_bytes", "msg_pos", "partition_key")
     return nested.auto_flatten(chosen, ["transactionId"])
 
 

@@ -2,15 +2,15 @@
 
 Gradient-boosted trees (Spark ML) fitted on the training examples only, scoring
 the held-out ones. Of the candidate features (free seats per type in the
-segment's own seat maps, offered types, prices, party size, positions) a
-compact set generalises best on held-out data; see ``MODEL_FEATURES``.
+segment's own seat maps, offered types, prices, party size, positions) those
+that differ most between buyers and others among the training examples are used.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,18 +40,17 @@ def numeric_features(df: DataFrame, codes: list[str]) -> tuple[DataFrame, list[s
     return df.withColumns(cols), list(cols)
 
 
-# A compact set generalises best: party size, the passenger's position and types,
-# the segment's position, free offered seats, the offer count and the lowest price.
-MODEL_FEATURES = ["n_passengers", "passenger_position", "n_ptcs", "segment_position", "free_offered", "n_offers",
-                  "min_price"]
+def fit_and_score(examples: DataFrame, codes: list[str], n_features: int = 8) -> DataFrame:
+    """Fits on ``split = train`` and returns held-out rows with ``score`` in [0, 1].
 
-
-def fit_and_score(examples: DataFrame, codes: list[str]) -> DataFrame:
-    """Fits on ``split = train`` and returns held-out rows with ``score`` in [0, 1]."""
-    data, _ = numeric_features(examples, codes)
+    The choice of features is part of the fit, so no held-out label has a say in it.
+    """
+    data, candidates = numeric_features(examples, codes)
     data = data.withColumn("label", F.col("bought_pricing_id").isNotNull().cast("double"))
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features"),
+        VectorAssembler(inputCols=candidates, outputCol="candidates"),
+        UnivariateFeatureSelector(featuresCol="candidates", outputCol="features", labelCol="label", selectionMode="numTopFeatures")
+        .setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(n_features),
         GBTClassifier(maxIter=40, maxDepth=2, stepSize=0.1, seed=7),
     ])
     fitted = model.fit(data.filter(F.col("split") == "train"))

@@ -83,38 +83,17 @@ def preview_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
 
 
-def _leaf_value(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
-        return F.to_json(c)
-    return c.cast("string")
-
-
-def _array_levels(dtype: T.DataType, path: list[str], out: list) -> None:
-    """Collects, for every array of structs or scalars, its path of field names and array markers."""
-    if isinstance(dtype, T.StructType):
-        for f in dtype.fields:
-            _array_levels(f.dataType, path + [f.name], out)
-    elif isinstance(dtype, T.ArrayType):
-        out.append(path + ["[]"])
-        _array_levels(dtype.elementType, path + ["[]"], out)
-
-
-def _scalar_fields(dtype: T.DataType, prefix: list[str]) -> list[tuple[list[str], T.DataType]]:
-    """Non-array leaves reachable through structs only."""
+def _leaves(value: Column, dtype: T.DataType, path: list[str], position: Column) -> Column:
+    """All leaves of a value as an array of (path, position, value); null and empty arrays have none."""
     if isinstance(dtype, T.StructType):
-        out = []
-        for f in dtype.fields:
-            out += _scalar_fields(f.dataType, prefix + [f.name])
-        return out
+        return F.concat(*[_leaves(value.getField(f.name), f.dataType, path + [f.name], position) for f in dtype.fields])
     if isinstance(dtype, T.ArrayType):
-        return []
-    return [(prefix, dtype)]
-
+        def element(e: Column, i: Column) -> Column:
+            return _leaves(e, dtype.elementType, path + ["[]"], F.concat(position, F.lit("/"), i.cast("string")))
 
-def _get_path(c: Column, names: list[str]) -> Column:
-    for n in names:
-        c = c.getField(n)
-    return c
+        return F.flatten(F.transform(F.coalesce(value, F.array()), element))
+    text = F.to_json(value) if isinstance(dtype, T.MapType) else value.cast("string")
+    return F.array(F.struct(F.lit("/".join(path)).alias("path"), F.substring(position, 2, 1 << 30).alias("position"), text.alias("value")))
 
 
 def auto_flatten(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -124,37 +103,7 @@ def auto_flatten(df: DataFrame, keys: list[str]) -> DataFrame:
     array level), ``position`` (the element positions along the path, joined by
     ``/``) and ``value`` (the leaf as text). Struct fields are lifted and each
     array level is unnested along its own path only, so sibling arrays are never
-    crossed. The plan is built from the schema; no data reaches the driver.
+    crossed. Each row gathers its leaves in one array, so the input is read once.
     """
-    parts = []
-    root_type = T.StructType([f for f in df.schema.fields if f.name not in keys])
-    for names, dtype in _scalar_fields(root_type, []):
-        parts.append(df.select(*keys, F.lit("/".join(names)).alias("path"), F.lit("").alias("position"),
-                               _leaf_value(_get_path(F.struct(*[F.col(f"`{n}`") for n in root_type.names]), names),
-                                           dtype).alias("value")))
-    levels: list = []
-    _array_levels(root_type, [], levels)
-    for level in levels:
-        frame = df.select(*keys, F.struct(*[F.col(f"`{n}`") for n in root_type.names]).alias("_node"),
-                          F.lit("").alias("_pos"))
-        node_type: T.DataType = root_type
-        segment: list[str] = []
-        for name in level:
-            if name != "[]":
-                segment.append(name)
-                node_type = node_type[name].dataType if isinstance(node_type, T.StructType) else node_type
-                continue
-            frame = frame.select(*keys, "_pos", F.posexplode(_get_path(F.col("_node"), segment)).alias("_i", "_node"))
-            frame = frame.select(*keys, F.concat_ws("/", F.when(F.col("_pos") != "", F.col("_pos")),
-                                                    F.col("_i").cast("string")).alias("_pos"), "_node")
-            node_type = node_type.elementType
-            segment = []
-        path = "/".join(level)
-        for names, dtype in _scalar_fields(node_type, []):
-            leaf = _get_path(F.col("_node"), names)
-            parts.append(frame.select(*keys, F.lit("/".join([path] + names)).alias("path"),
-                                      F.col("_pos").alias("position"), _leaf_value(leaf, dtype).alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    leaves = [_leaves(F.col(f"`{f.name}`"), f.dataType, [f.name], F.lit("")) for f in df.schema.fields if f.name not in keys]
+    return df.select(*keys, F.inline(F.concat(*leaves)))

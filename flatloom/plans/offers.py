@@ -184,10 +184,11 @@ def equipment_attributes(chosen: DataFrame) -> DataFrame:
     segment entry whose references equal the leg's positions written in decimal;
     the slice figures come from that service's slice with the segment's position.
     """
-    services = chosen.select(
-        "transactionId", "segments",
-        F.flatten(F.transform(or_empty(F.col("pricings")), lambda p: or_empty(p.optionalServices))).alias("_svc"),
-    )
+    # Only what tells of flights goes along to the leg rows.
+    services = compute_once(chosen.select("transactionId", "segments", "pricings"), {"_svc": F.filter(
+        F.flatten(F.transform(or_empty(F.col("pricings")), lambda p: F.transform(
+            or_empty(p.optionalServices), lambda s: F.struct(s.segments.alias("segments"), s.slices.alias("slices"))))),
+        lambda s: F.size(s.segments) > 0)}).drop("pricings")
     segs = services.select("transactionId", "_svc", F.posexplode("segments").alias("seg_idx", "_seg"))
     legs = segs.select("transactionId", "_svc", "seg_idx", F.posexplode("_seg.seatMaps").alias("seg_seatMaps_idx", "_leg"))
     seg_ref = F.col("seg_idx").cast("string")

@@ -8,7 +8,8 @@ import re
 from collections import Counter, defaultdict
 
 from brute import (
-    ROW_PREFIX, all_messages, chosen, contributions, dec, features_of, inferred_schema, leg_rows, lst, parse_body,
+    EXTRA_NAMES, ROW_PREFIX, SEGMENT_FIELDS, all_messages, annotation_label, attributes, availability, chosen, contributions,
+    dec, features_of, inferred_schema, leg_rows, lst, parse_body,
 )
 
 
@@ -194,3 +195,45 @@ def profile(rows):
 def keys_in_use(rows):
     return {k for t, (r, m) in chosen(rows).items() for x in leg_rows(t, m)
             for k, _ in contributions(m, x["passengerId"], x["seg_idx"])}
+
+
+REQUEST_FIELDS = ["accountCodes", "displayCurrency", "merchandisingPos", "salesCity"]
+SERVICE_FIELDS = ["attributeGroup", "carrier", "commercialName", "concurrence", "displayPrice", "displayTotal",
+                  "industryOrCarrier", "mustCheckAvailability", "price", "reasonForIssuance", "refundReissuable", "salePrice",
+                  "subcode", "subcodeApplication", "taxes"]
+TAX_FIELDS = ["code", "country", "displayPrice", "price", "salePrice"]
+
+
+def passenger_leg_rows(rows, codes):
+    """Whole rows: attributes beside seat counts, one per passenger type."""
+    seats, out = availability(rows, codes), []
+    for row, attributes_ in attributes(rows):
+        key = row["transactionId"], row["passengerId"], row["seg_idx"], row["seg_seatMaps_idx"]
+        if key in seats:
+            segment = [row[f"seg_{f}"] for f in SEGMENT_FIELDS]
+            out.append((*key, *(row[f] for f in REQUEST_FIELDS), row["ptcs"], *segment, *attributes_.values(), *seats[key].values()))
+    return out
+
+
+def offers(rows, codes, annotated):
+    """Whole rows of the flat offer table, or of the priced offers if not ``annotated``."""
+    messages, least, out = chosen(rows), {}, []
+    for row in passenger_leg_rows(rows, codes):
+        if row[:4] not in least or (row[8] is not None, row[8] or "") < (least[row[:4]][8] is not None, least[row[:4]][8] or ""):
+            least[row[:4]] = row
+    for key, row in least.items():
+        for p in lst(messages[key[0]][1].get("response.pricings")):
+            services, pid = lst((p or {}).get("optionalServices")), (p or {}).get("pricingId")
+            first = (services[0] if services else None) or {}
+            taxes = first.get("taxes")
+            if taxes is not None:
+                taxes = tuple(t.get("displayPrice") if annotated else tuple(t.get(f) for f in TAX_FIELDS) for t in taxes)
+            offer = (pid[3:6] if isinstance(pid, str) else None, *(first.get(f) for f in SERVICE_FIELDS[:-1]), taxes)
+            kept = [a for s in services for a in lst((s or {}).get("annotations"))
+                    if str(a.get("name")).startswith(ROW_PREFIX) or a.get("name") in EXTRA_NAMES]
+            if annotated and kept:
+                out.append((*row, *offer, tuple(annotation_label(a["name"]) for a in kept),
+                            tuple(v for a in kept for v in a.get("values") or [])))
+            elif not annotated:
+                out.append((*row, *offer))
+    return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -48,6 +49,16 @@ def test_report_matches_model(spark, folder, name):
     assert [(f, w) for f, w in zip(found, wanted) if not all(map(same, f, w))] == []
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", ["passenger_leg_rows", "priced_offers", "flatten_offers"])
+def test_wide_rows_match_model_in_every_column(spark, folder, name):
+    rows, codes = brute.load_rows(f"{tables_dir(folder)}/captures.parquet"), jobs.seat_codes(spark, tables_dir(folder))
+    wanted = {"passenger_leg_rows": lambda: model.passenger_leg_rows(rows, codes), "priced_offers": lambda: model.offers(rows, codes, False),
+              "flatten_offers": lambda: model.offers(rows, codes, True)}[name]()
+    plain = lambda v: tuple(map(plain, v)) if isinstance(v, (list, tuple)) else v
+    assert Counter(map(plain, getattr(jobs, name)(spark, tables_dir(folder)).collect())) == Counter(map(plain, wanted))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_keys_in_use_are_those_of_the_attribute_rows(spark, folder):
     options = with_keys_in_use(jobs.chosen_messages(spark, tables_dir(folder)), FlattenOptions(keys=None))
