@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flatloom.plans.captures_reports import quarantine_rows
 from flatloom.plans.messages import first_arrivals
 from flatloom.sources.captures import STATUS_OK, classify_bodies, explode_messages
-from flatloom.sources.message_schema import KEY_SCHEMA
+from flatloom.sources.message_schema import KEY_SCHEMA, body_schema_of
 from flatloom.streaming.tables import BatchTable
 
 
@@ -139,7 +139,7 @@ def hourly_offer_counts(stream: DataFrame) -> DataFrame:
     The ids of all events and the counts of all hours stay in the state, so an
     event still updates its hour, and a copy is still recognised, however late.
     """
-    classified = classify_bodies(stream, schema=KEY_SCHEMA)
+    classified = classify_bodies(stream, schema=body_schema_of(["merchandisingPos"]))
     ok = classified.filter(F.col("status") == STATUS_OK).select(
         "event_id", "enqueued_at",
         F.get(F.col("_msgs"), 0).getField("request.criteria.merchandisingPos").alias("merchandising_pos"),
