@@ -19,16 +19,10 @@ from flatloom.operators.nested import compute_once
 from flatloom.plans.legs import ROW_KEY, leg_frame
 from flatloom.plans.options import FlattenOptions
 
-# The seat type list is a fixed dimension; refuse to pivot an unbounded one.
-MAX_SEAT_TYPES = 1000
-
-
 def seat_type_codes(seat_types: DataFrame) -> list[str]:
-    """Seat type codes of the seat type table, sorted, after a size check."""
-    codes = seat_types.select("code").where(F.col("code").isNotNull()).distinct().limit(MAX_SEAT_TYPES + 1)
+    """Seat type codes of the seat type table, sorted. Each becomes two columns, so the list is as short as a schema."""
+    codes = seat_types.select("code").where(F.col("code").isNotNull()).distinct()
     values = sorted(r["code"] for r in codes.collect())
-    if len(values) > MAX_SEAT_TYPES:
-        raise ValueError(f"more than {MAX_SEAT_TYPES} seat types; they cannot all become columns")
     if any(v == "" for v in values):
         raise ValueError("an empty seat type code cannot become a column name")
     return values

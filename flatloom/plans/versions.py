@@ -117,7 +117,8 @@ class OfferVersions:
 
     def _rows(self, versions: list[dict], schema: dict | None) -> DataFrame:
         fields = T.StructType.fromJson(schema) if schema else T.StructType([T.StructField("transactionId", T.StringType())])
-        return self._stored("rows", T.StructType([*fields, T.StructField("run", T.StringType()), T.StructField("version", T.IntegerType())]), versions)
+        folders = [T.StructField("run", T.StringType()), T.StructField("version", T.IntegerType())]
+        return self._stored("rows", T.StructType([*fields, *folders]), versions)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The flat offer table as of a version, by default the latest."""
