@@ -19,6 +19,7 @@ from flatloom.operators.nested import compute_once
 from flatloom.plans.legs import ROW_KEY, leg_frame
 from flatloom.plans.options import FlattenOptions
 
+
 def seat_type_codes(seat_types: DataFrame) -> list[str]:
     """Seat type codes of the seat type table, sorted. Each becomes two columns, so the list is as short as a schema."""
     codes = seat_types.select("code").where(F.col("code").isNotNull()).distinct()
