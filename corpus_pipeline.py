@@ -39,7 +39,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     One without an id is kept if no document of its group has one. Of repeated rows one is kept.
     """
     keyed = _with_key(docs)
-    groups = similar_documents(keyed, percent=80, shingle_words=5, least_fragment=4, id_col="_key")
+    groups = similar_documents(keyed, percent=80, shingle_words=5, id_col="_key")
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
     return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
