@@ -46,7 +46,8 @@ def paired_blocks(members: DataFrame, group_col: str, id_col: str, size: int, we
     """Repeats rows so that any two of one group meet in some (group, block_a, block_b), each of about 2 * `size` rows.
 
     `in_a` and `in_b` tell on which side of the comparison a row stands; in a block paired with itself it is both.
-    A row counts as `weight` rows, one if not given.
+    A row counts as `weight` rows, one if not given. Rows come out partitioned by (group, block_a, block_b), so that the
+    comparisons of a large group spread over tasks; without that, they would stay where the group was counted.
     """
     total = F.count("*") if weight is None else F.sum(weight)
     counts = members.groupBy(group_col).agg(F.ceil(total / size).cast("int").alias("n_blocks"))
@@ -55,7 +56,7 @@ def paired_blocks(members: DataFrame, group_col: str, id_col: str, size: int, we
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
             .withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other"),
                           "in_a": F.col("own") <= F.col("other"), "in_b": F.col("own") >= F.col("other")})
-            .drop("own", "other", "n_blocks"))
+            .drop("own", "other", "n_blocks").repartition(group_col, "block_a", "block_b"))
 
 
 def spanning_links(n: int, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

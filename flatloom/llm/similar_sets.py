@@ -1,9 +1,10 @@
 """Exact Jaccard join of documents on word n-grams by vertical partitioning.
 
 All n-grams have one global order, that of their hashes, and every document's set is cut at the same places of it into
-fragments. Two similar sets differ in few n-grams. With one fragment more than they can differ in, at least one is
-equal in both; documents that share such a fragment form a group. Within a group, overlaps are counted fragment by
-fragment for all pairs of two blocks at once and summed per pair; only links that connect something new are kept.
+fragments. Two similar sets differ in few n-grams. With more fragments than they can differ in, some are equal in both,
+and at least one of these is among the rarer ones of each; documents that share such a fragment form a group. Within a
+group, overlaps are counted fragment by fragment for all pairs of two blocks at once and summed per pair; only links that
+connect something new are kept.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 class SizeClasses:
     """Ranges of set sizes such that similar sets lie in one class or in neighbouring ones.
 
-    `percent` is the least similarity. A class has one fragment more than two sets can differ by when neither is
-    larger than its largest.
+    `percent` is the least similarity. `differences` holds by how many n-grams two similar sets can differ when neither
+    is larger than the largest of a class. A class has a quarter more fragments than that: similar sets share these.
     """
 
     def __init__(self, percent: int, largest: int):
@@ -50,33 +51,29 @@ class SizeClasses:
         while self.firsts[-1] <= largest:
             self.firsts.append(self.firsts[-1] * 100 // percent + 1)
         self.firsts.append(self.firsts[-1] * 100 // percent + 1)
-        self.n_fragments = [(2 * (last - 1) * (100 - percent)) // (100 + percent) + 1 for last in self.firsts[1:]]
+        self.differences = [(2 * (last - 1) * (100 - percent)) // (100 + percent) for last in self.firsts[1:]]
+        self.n_fragments = [n + 1 + (n + 3) // 4 for n in self.differences]
 
     def of(self, size: int) -> int:
         return int(np.searchsorted(self.firsts, size, "right")) - 1
 
 
-#: Sets cut into so many fragments have enough of any size; see `similar_documents`.
-_MANY_FRAGMENTS = 24
+def fragment_keys(hashes: np.ndarray, class_number: int, n_fragments: int, difference: int) -> tuple[np.ndarray, int]:
+    """A key for each fragment of a set, and how many of them it can do without.
 
-
-def fragment_keys(hashes: np.ndarray, class_number: int, n_fragments: int, difference: int, least: int = 1) -> np.ndarray:
-    """A key for each fragment of a set; equal keys mean equal fragments of one class.
-
-    Empty fragments get a key only in a set with no more than `difference` filled ones: only then can two similar
-    sets have nothing but empty fragments in common.
+    Equal keys mean equal fragments of one class. Two similar sets still share a key when each leaves out that many of
+    its keys, the last ones in any order that is the same for all sets. Empty fragments get a key only in a set with no
+    more than `difference` filled ones: only then can two similar sets have nothing but empty fragments in common.
     """
     number = ((hashes >> np.uint64(32)) * np.uint64(n_fragments)) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(number, prepend=np.uint64(n_fragments)))
     keys = np.add.reduceat(mixed(hashes), starts)
     filled = number[starts]
-    if n_fragments >= _MANY_FRAGMENTS and least > 1:
-        full = np.diff(np.append(starts, len(hashes))) >= least
-        keys, filled = keys[full], filled[full]
-    elif len(starts) <= difference:
+    spare = len(starts) - difference - 1
+    if spare < 0:
         empty = np.setdiff1d(np.arange(n_fragments, dtype=np.uint64), filled)
         keys, filled = np.append(keys, np.zeros(len(empty), np.uint64)), np.append(filled, empty)
-    return mixed(keys + mixed(filled + np.uint64(class_number << 32)))
+    return mixed(keys + mixed(filled + np.uint64(class_number << 32))), max(spare, 0)
 
 
 def count_overlaps(a: list[np.ndarray], b: list[np.ndarray], width: int = 16_384) -> np.ndarray:
@@ -95,17 +92,12 @@ def count_overlaps(a: list[np.ndarray], b: list[np.ndarray], width: int = 16_384
 
 
 def similar_documents(docs: DataFrame, *, percent: int = 90, shingle_words: int = 3, id_col: str = "doc_id",
-                      text_col: str = "text", block: int = 256, least_fragment: int = 1) -> DataFrame:
+                      text_col: str = "text", block: int = 256) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
 
     Documents link when their sets share `percent` or more of all their n-grams. Equal sets are compared once. Null
     and empty texts, and texts without words, have no n-grams and link with nothing. Rows with equal ids and texts
     stay separate rows of one component.
-
-    The result is exact with `least_fragment` 1. At 80 percent fragments hold four or five n-grams on average, and many
-    unrelated documents share one that holds nothing but a common phrase. There, `least_fragment` 4 compares only
-    documents that share a fragment of four n-grams or more. Of two similar documents of 100 words or more about a
-    quarter of all fragments are equal and as large, so it overlooks about one in a thousand pairs just at the limit.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
@@ -124,28 +116,36 @@ def similar_documents(docs: DataFrame, *, percent: int = 90, shingle_words: int
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 hashes, bounds = shingle_sets(part, shingle_words)
-                sizes, ids, keys = np.diff(bounds), sequence_hashes(hashes, bounds[:-1], bounds[1:]).view(np.int64), []
-                for i, size in enumerate(sizes):
-                    own = hashes[bounds[i]: bounds[i + 1]]
+                ids = sequence_hashes(hashes, bounds[:-1], bounds[1:]).view(np.int64)
+                keys, rows = [np.empty(0, np.uint64)], []
+                for i, size in enumerate(np.diff(bounds)):
                     if not size or ids[i] in seen:
-                        keys.append(b"")
                         continue
                     if len(seen) < 1_000_000:
                         seen.add(ids[i])
                     if size >= classes.firsts[-2]:
                         classes = SizeClasses(percent, 2 * int(size))
                     c = classes.of(size)
-                    keys.append(b"".join(fragment_keys(own, k, classes.n_fragments[k], classes.n_fragments[k] - 1,
-                                                       least_fragment).tobytes()
-                                         for k in (c, c + 1)))
+                    for k in (c, c + 1):
+                        own, spare = fragment_keys(hashes[bounds[i]: bounds[i + 1]], k, classes.n_fragments[k], classes.differences[k])
+                        keys.append(own)
+                        rows.append((ids[i], k, spare, len(own)))
+                sets, size_classes, spares, n_keys = np.array(rows, np.int64).reshape(-1, 4).T
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.frombuffer(b"".join(keys), np.int64)),
-                    pa.array(np.repeat(ids, [len(k) // 8 for k in keys]))], ["key", "set_id"])
+                    pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(sets, n_keys)),
+                    pa.array(np.repeat(size_classes.astype(np.int32), n_keys)), pa.array(np.repeat(spares.astype(np.int32), n_keys))],
+                    ["key", "set_id", "size_class", "spare"])
 
     sets = stored(texts.mapInArrow(numbered, "doc_id bigint, n_shingles bigint, set_id bigint"), "set-ids")
-    by_key = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shared = (texts.mapInArrow(fragments, "key bigint, set_id bigint").withColumn("first", F.first("set_id").over(by_key))
-              .filter("first != set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")))
+    by_key = Window.partitionBy("key").orderBy("set_id")
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rarest_last = Window.partitionBy("set_id", "size_class").orderBy(F.desc("n_sets"), "key")
+    shared = (texts.mapInArrow(fragments, "key bigint, set_id bigint, size_class int, spare int")
+              .withColumn("before", F.lag("set_id").over(by_key)).filter("before is null or before != set_id")
+              .withColumn("n_sets", F.count("*").over(whole)).filter("n_sets > 1")
+              .withColumn("place", F.row_number().over(rarest_last)).filter("place > spare")
+              .withColumn("first", F.first("set_id").over(by_key)).filter("first != set_id")
+              .select(F.col("first").alias("a"), F.col("set_id").alias("b")))
     groups = components(shared).withColumnsRenamed({"node": "set_id", "component": "group"})
     chosen = (sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, "set_id")
               .select("doc_id", "set_id", "group"))
