@@ -17,6 +17,7 @@ from flatloom.functions.columns import first_element, or_empty, price_decimal, s
 from flatloom.operators.nested import compute_once
 from flatloom.plans.legs import leg_frame
 from flatloom.plans.seats import code_counts, seats_of_maps, status_features
+from flatloom.session import ensure_checkpoint_dir
 
 EXAMPLE_KEY = ["transactionId", "passengerId", "seg_idx"]
 NONE_LABEL = "NONE"
@@ -48,6 +49,11 @@ def offered_codes(pricings: Column) -> Column:
     return F.filter(offers, lambda o: o.code.isNotNull() & (o.code != ""))
 
 
+def free_seats(code: str) -> Column:
+    """Free seats of a type in the example's own seat maps; 0 if the response has none for its segment."""
+    return F.coalesce(F.col("own_seats").getField(f"{code}_available"), F.lit(0))
+
+
 def examples(chosen: DataFrame, codes: list[str]) -> DataFrame:
     """One row per example with its request and offer features; ``split`` is train or test."""
     per_message = compute_once(
@@ -84,4 +90,9 @@ def labels(selections: DataFrame) -> DataFrame:
 
 
 def labelled_examples(chosen: DataFrame, selections: DataFrame, codes: list[str]) -> DataFrame:
-    return examples(chosen, codes).join(labels(selections), EXAMPLE_KEY, "left")
+    """Examples with the pricing id bought, if any.
+
+    They are stored first: fitting passes over them many times, and the messages are read only once.
+    """
+    ensure_checkpoint_dir(chosen.sparkSession)
+    return examples(chosen, codes).join(labels(selections), EXAMPLE_KEY, "left").checkpoint()

@@ -16,18 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatloom import jobs
-from flatloom.models.features import EXAMPLE_KEY, labelled_examples
+from flatloom.models.features import EXAMPLE_KEY, free_seats, labelled_examples
 
 
 def numeric_features(df: DataFrame, codes: list[str]) -> tuple[DataFrame, list[str]]:
     offered = F.transform(F.col("offers"), lambda o: o.code)
+    free = {c: free_seats(c) for c in codes}
     cols = {}
     for c in codes:
-        cols[f"free_{c}"] = F.log1p(F.col("own_seats").getField(f"{c}_available").cast("double"))
+        cols[f"free_{c}"] = F.log1p(free[c].cast("double"))
         cols[f"offered_{c}"] = F.array_contains(offered, c).cast("double")
-    free_offered = sum(
-        (F.when(F.array_contains(offered, c), F.col("own_seats").getField(f"{c}_available")).otherwise(0)
-         for c in codes), F.lit(0))
+    free_offered = sum((F.when(F.array_contains(offered, c), free[c]).otherwise(0) for c in codes), F.lit(0))
     cols["free_offered"] = F.log1p(free_offered.cast("double"))
     cols["any_free_offered"] = (free_offered > 0).cast("double")
     cols["n_offers"] = F.col("n_offers").cast("double")

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from flatloom import jobs
@@ -59,3 +60,21 @@ def test_seat_choice_beats_the_frequency_baseline(spark, examples):
         weights = {c: train.get(c, 0) / total for c in cands}
         base.append(-math.log(weights[truth] / sum(weights.values())))
     assert sum(model) / len(model) <= 0.98 * sum(base) / len(base)
+
+
+def _thin_messages(spark):
+    """Messages of the small tables; for this test, many lose the segments of their response."""
+    chosen = jobs.chosen_messages(spark, tables_dir("sf0.01"))
+    none = F.array().cast(chosen.schema["responseSegments"].dataType)
+    bare = F.substring("transactionId", -1, 1).isin("0", "3", "5")
+    return chosen.withColumn("responseSegments", F.when(bare, none).otherwise(F.col("responseSegments")))
+
+
+@pytest.mark.parametrize("model", [propensity.fit_and_score])
+def test_models_take_offers_without_seat_maps(spark, model):
+    codes = jobs.seat_codes(spark, tables_dir("sf0.01"))
+    examples = features.labelled_examples(_thin_messages(spark), jobs.selections(spark, tables_dir("sf0.01")), codes)
+    held_out = {tuple(r) for r in examples.filter("split = 'test'").select(*features.EXAMPLE_KEY).collect()}
+    rows = model(examples, codes).collect()
+    assert {tuple(r[k] for k in features.EXAMPLE_KEY) for r in rows} == held_out
+    assert all(0.0 <= r[-1] <= 1.0 for r in rows)
