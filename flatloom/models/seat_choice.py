@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flatloom import jobs
 from flatloom.functions.columns import seat_type_code
 from flatloom.models.choice_logit import fit_conditional_logit, softmax_probabilities
-from flatloom.models.features import EXAMPLE_KEY, NONE_LABEL, labelled_examples
+from flatloom.models.features import EXAMPLE_KEY, NONE_LABEL, free_seats, labelled_examples
 
 
 def candidate_pairs(examples: DataFrame, codes: list[str]) -> DataFrame:
@@ -37,9 +37,7 @@ def candidate_pairs(examples: DataFrame, codes: list[str]) -> DataFrame:
     cheaper = F.size(F.filter(prices, lambda v: v < price))
     is_none = (F.col("label") == NONE_LABEL).cast("double")
     bought = 1.0 - is_none
-    free_offered = sum(
-        (F.when(F.array_contains(offered, c), own.getField(f"{c}_available")).otherwise(0) for c in codes), F.lit(0)
-    )
+    free_offered = sum((F.when(F.array_contains(offered, c), free_seats(c)).otherwise(0) for c in codes), F.lit(0))
     numeric = [
         is_none,
         bought * F.log1p(F.coalesce(free, F.lit(0)).cast("double")),

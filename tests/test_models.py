@@ -70,7 +70,8 @@ def _thin_messages(spark):
     return chosen.withColumn("responseSegments", F.when(bare, none).otherwise(F.col("responseSegments")))
 
 
-@pytest.mark.parametrize("model", [propensity.fit_and_score])
+@pytest.mark.parametrize("model", [propensity.fit_and_score,
+                                   lambda ex, codes: seat_choice.fit_and_predict(seat_choice.candidate_pairs(ex, codes), codes)])
 def test_models_take_offers_without_seat_maps(spark, model):
     codes = jobs.seat_codes(spark, tables_dir("sf0.01"))
     examples = features.labelled_examples(_thin_messages(spark), jobs.selections(spark, tables_dir("sf0.01")), codes)
