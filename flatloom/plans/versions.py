@@ -29,6 +29,8 @@ from flatloom.plans.offers import flatten_offers
 from flatloom.sources.captures import body_text, message_columns, parse_messages
 
 CHOICES_SCHEMA = "transactionId string, body binary, msg_pos int, run string, version int"
+# Bodies shrink about tenfold in a file, so a group of this size holds some tens of megabytes of them.
+ROW_GROUP_BYTES = 4 << 20
 
 
 class OfferVersions:
@@ -107,7 +109,8 @@ class OfferVersions:
         return [v["version"] for v in added]
 
     def _write(self, rows: DataFrame, table: str, run: str) -> None:
-        rows.write.partitionBy("version").parquet(f"{self.root}/{table}/run={run}")
+        """Writes in small row groups: a reader holds thousands of rows at once, but never more than one group's."""
+        rows.write.partitionBy("version").option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{self.root}/{table}/run={run}")
 
     def latest_choices(self, versions: list[dict]) -> DataFrame:
         """The message of each transaction after the last of these versions."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,17 @@ def test_two_merges_cannot_publish_the_same_manifest(spark):
     table._publish(1, {"versions": [], "schema": None})
     with pytest.raises(RuntimeError):
         table._publish(1, {"versions": [], "schema": None})
+
+
+def test_chosen_bodies_are_stored_in_small_row_groups(spark):
+    """A reader holds up to a row group of bodies in memory. The messages are made up and hard to compress."""
+    noise = F.transform(F.sequence(F.lit(1), F.lit(600)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256))
+    body = F.to_json(F.struct(F.col("id").cast("string").alias("request.transactionId"), F.array_join(noise, "").alias("noise")))
+    captures = spark.range(0, 300, 1, 1).select(
+        F.col("id").alias("event_id"), F.lit("offers/0/2026/06/01/000000.avro").alias("capture_path"), body.cast("binary").alias("body"))
+    root = work_path(spark, "versions")
+    OfferVersions(spark, root, jobs.seat_codes(spark, tables_dir("sf0.001"))).merge(captures, F.lit(1))
+    files = [pq.ParquetFile(f).metadata for f in Path(root.removeprefix("file:")).glob("choices/**/*.parquet")]
+    groups = [f.row_group(i) for f in files for i in range(f.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 300
+    assert max(g.total_byte_size for g in groups) < 8 << 20
