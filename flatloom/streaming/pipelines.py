@@ -87,7 +87,8 @@ class FirstArrivalPipeline:
                 buckets = [r[0] for r in new.select(BUCKET_COLUMN).distinct().collect()]
                 seen = stored.filter(F.col(BUCKET_COLUMN).isin(buckets)).select(BUCKET_COLUMN, "transactionId")
                 new = new.join(seen, [BUCKET_COLUMN, "transactionId"], "left_anti")
-            new = new.persist()
+            # A bucket's messages are written by one task, into one file; else nearly every message gets a file of its own.
+            new = new.repartition(BUCKET_COLUMN).persist()
             try:
                 self.messages.write(new, batch_id, partition_by=[BUCKET_COLUMN])
                 for table, fn in self.outputs.values():

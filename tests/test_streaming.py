@@ -67,3 +67,15 @@ def test_hourly_counts_keep_events_that_land_late(spark, tmp_path):
         pipelines.run_available(pipelines.start_hourly_offer_counts(stream, sink, f"{tmp_path}/checkpoint"))
     events = classify_bodies(captures).filter("status = 'ok'").select("event_id").distinct().count()
     assert sink.latest(spark).agg(F.sum("events")).first()[0] == events
+
+
+def test_a_batch_writes_one_file_per_bucket_of_transactions(spark, tmp_path):
+    pipe = pipelines.FirstArrivalPipeline(str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with more messages than fit one task
+    try:
+        pipe.process(jobs.captures(spark, tables_dir("sf0.01")), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    buckets = list((tmp_path / "messages").glob("batch_id=0/txn_bucket=*"))
+    assert len(buckets) > 1
+    assert all(len(list(b.glob("*.parquet"))) == 1 for b in buckets)
