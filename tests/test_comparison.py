@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from flatloom import jobs
 from flatloom.plans.comparison import compare_tables
-from flatloom.plans.leaf_profile import kinds_by_path, leaf_counts, parse_schema, profile_inferred_messages
+from flatloom.plans.leaf_profile import kinds_by_path, leaf_counts, leaves_of, parse_schema, profile_inferred_messages
 from flatloom.plans.legs import ROW_KEY
 from flatloom.plans.options import key_column_names
 from flatloom.plans.schema_reports import infer_message_schema
@@ -67,6 +67,22 @@ def test_fields_of_several_kinds_keep_all_their_leaves(spark):
     assert parse_schema(kinds_by_path(leaf_counts(found)))["n"].dataType.simpleString() == "double"
 
 
+def test_profile_counts_values_by_path_and_reads_each_body_once(spark):
+    """Bodies are made up for the test."""
+    message = {"s": [{"id": "A"}, {"id": "B"}, {"id": "A"}, {}], "t": "x"}
+    assert [(s, k, len(v)) for s, k, v in leaves_of(message) if k == "string"] == [(("t",), "string", 1), (("s", None, "id"), "string", 3)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(body):
+        reads.add(1)
+        return body
+
+    found = captured(spark, message, {"t": "y"}).withColumn("body", F.udf(counted, "binary").asNondeterministic()("body"))
+    profile = {r.path: tuple(r)[2:5] for r in profile_inferred_messages(found, work_path(spark, "inferred")).collect()}
+    assert profile == {"s/[]/id": (1, 3, 2), "t": (2, 2, 2)}
+    assert reads.value == 2
+
+
 def test_keys_that_share_a_name_keep_columns_of_their_own():
     keys = ("a.b", "a_b", "A_B", "c", "a_b_2")
     names = key_column_names(keys)
