@@ -67,3 +67,7 @@ def test_date_range_prunes_day_partitions(spark):
 
 def test_key_catalog_sorts_no_keys_in_one_task(spark):
     assert "Window" not in _optimized(jobs.kvp_key_catalog(spark, tables_dir("sf0.001")))
+
+
+def test_the_choice_table_gathers_the_seats_of_a_message_once(spark):
+    assert _optimized(jobs.customer_choice_table(spark, tables_dir("sf0.001"))).count(".seatRows") == 1
