@@ -71,3 +71,12 @@ def test_key_catalog_sorts_no_keys_in_one_task(spark):
 
 def test_the_choice_table_gathers_the_seats_of_a_message_once(spark):
     assert _optimized(jobs.customer_choice_table(spark, tables_dir("sf0.001"))).count(".seatRows") == 1
+
+
+def test_bodies_are_read_in_small_batches(spark):
+    conf = "spark.sql.parquet.columnarReaderBatchSize"
+    for usual, expected in (("4096", 256), ("64", 64)):  # a smaller size stays
+        spark.conf.set(conf, usual)
+        jobs.captures(spark, tables_dir("sf0.001"))
+        assert int(spark.conf.get(conf)) == expected
+    spark.conf.unset(conf)
