@@ -77,10 +77,12 @@ class FirstArrivalPipeline:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = classify_bodies(batch).persist()
+        # Only bad bodies are stored as they came, so the others don't take up the cache beside their parsed messages.
+        raw = F.when(F.col("status") != STATUS_OK, F.col("body"))
+        classified = classify_bodies(batch).withColumn("body", raw).persist()
         try:
             self._quarantine(spark, classified, batch_id)
-            msgs = explode_messages(classified)
+            msgs = explode_messages(classified, keep_body=False)
             new = first_arrivals(msgs).withColumn(BUCKET_COLUMN, transaction_bucket(F.col("transactionId")))
             stored = self.messages.read(spark, before=batch_id)
             if stored is not None:
