@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flatloom.plans.captures_reports import quarantine_rows
-from flatloom.plans.messages import first_arrivals
+from flatloom.plans.messages import first_arrivals, parse_chosen
 from flatloom.sources.captures import STATUS_OK, classify_bodies, explode_messages
 from flatloom.sources.message_schema import KEY_SCHEMA, body_schema_of
 from flatloom.streaming.tables import BatchTable
@@ -77,9 +77,9 @@ class FirstArrivalPipeline:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Only bad bodies are stored as they came, so the others don't take up the cache beside their parsed messages.
+        # The cache holds transaction ids and bad bodies. Good bodies and their messages would soon outgrow it.
         raw = F.when(F.col("status") != STATUS_OK, F.col("body"))
-        classified = classify_bodies(batch).withColumn("body", raw).persist()
+        classified = classify_bodies(batch, schema=KEY_SCHEMA).withColumn("body", raw).persist()
         try:
             self._quarantine(spark, classified, batch_id)
             msgs = explode_messages(classified, keep_body=False)
@@ -90,15 +90,20 @@ class FirstArrivalPipeline:
                 seen = stored.filter(F.col(BUCKET_COLUMN).isin(buckets)).select(BUCKET_COLUMN, "transactionId")
                 new = new.join(seen, [BUCKET_COLUMN, "transactionId"], "left_anti")
             # A bucket's messages are written by one task, into one file; else nearly every message gets a file of its own.
-            new = new.repartition(BUCKET_COLUMN).persist()
-            try:
-                self.messages.write(new, batch_id, partition_by=[BUCKET_COLUMN])
-                for table, fn in self.outputs.values():
-                    table.write(fn(new.drop(BUCKET_COLUMN)), batch_id)
-            finally:
-                new.unpersist()
+            with_body = self._with_bodies(new, batch).repartition(BUCKET_COLUMN)
+            parsed = parse_chosen(with_body).withColumn(BUCKET_COLUMN, transaction_bucket(F.col("transactionId")))
+            self.messages.write(parsed, batch_id, partition_by=[BUCKET_COLUMN])
         finally:
             classified.unpersist()
+        for table, fn in self.outputs.values():
+            table.write(fn(self.messages.read_batch(spark, batch_id, parsed.schema).drop(BUCKET_COLUMN)), batch_id)
+
+    @staticmethod
+    def _with_bodies(new: DataFrame, batch: DataFrame) -> DataFrame:
+        """Adds the body of each event. Copies of an event fold before they are shuffled."""
+        event = F.struct("landed_at", "hub_partition", "sequence_number", "event_id").alias("_event")
+        bodies = batch.select(event, "body").groupBy("_event").agg(F.min("body").alias("body"))
+        return new.select("*", event).join(bodies, "_event").drop("_event")
 
     def _quarantine(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
         bad = quarantine_rows(classified)

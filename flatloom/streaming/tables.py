@@ -46,6 +46,10 @@ class BatchTable:
             df = df.filter(F.col(BATCH_COLUMN) < F.lit(before))
         return df
 
+    def read_batch(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
+        """The rows that one batch has written, even if there are none."""
+        return spark.read.schema(schema).parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+
     def rows(self, spark: SparkSession) -> DataFrame | None:
         df = self.read(spark)
         return None if df is None else df.drop(BATCH_COLUMN)
